@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 import os
 
+import datetime as dt
+
 import duckdb
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TABLES = (
     "trade_messages",
@@ -27,7 +31,17 @@ def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    return cols, [tuple(_micros(v) for v in r) for r in cur.fetchall()]
+
+
+def _micros(v):
+    """Instants as epoch microseconds; naive values are UTC wall-clock time."""
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        delta = v - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return v
 
 
 def _norm(v):
@@ -45,7 +59,14 @@ def _key(row):
 
 
 def rows_of(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]
+    """Collected rows, with timestamps as epoch microseconds (zone-free)."""
+    cols = [
+        F.unix_micros(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.TimestampType)
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return [tuple(r) for r in df.select(*cols).collect()]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9) -> None:
