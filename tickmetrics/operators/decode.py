@@ -50,38 +50,70 @@ def _number_text(v: Column, name: str) -> Column:
     return parse_decimal(F.try_variant_get(v, f"$.{name}", "string"))
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spreads an under-split batch source over the cluster before parsing.
+
+    Parsing JSON is the costly step.  A source that arrives in fewer
+    partitions than the cluster has cores (a few large files, or one large
+    row group) is redistributed round-robin first; a large landed table
+    already has more splits than cores and is left as it is, without a
+    shuffle.  Streaming sources are left to their own partitioning.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() >= cores:
+        return messages
+    return messages.repartition(cores)
+
+
 def classify(messages: DataFrame) -> DataFrame:
-    """Adds ``_reason`` (null for accepted messages) and the decoded fields.
+    """Envelope columns plus ``_d``: the reason (null when accepted) and the
+    decoded fields of every message.
 
-    One projection computes the variant and everything read from it, so the
-    payload is parsed once per message.
+    The payload is parsed once, in its own projection (``_v``); the reason
+    and every field read that parsed value.
     """
     value = F.col("value")
     text = value.cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    staged = messages.withColumn("_text", text).withColumn("_utf8", utf8).withColumn("_v", parsed)
+    staged = messages.select(
+        "*", utf8.alias("_utf8"), text.rlike(r"^[ \t\r\n]*\{").alias("_brace"),
+        F.when(utf8, F.try_parse_json(text)).alias("_v"),
+    )
     v = F.col("_v")
-    is_object = F.col("_text").rlike(r"^[ \t\r\n]*\{")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
         .when(v.isNull(), F.lit("not_json"))
-        .when(~is_object, F.lit("not_object"))
+        .when(~F.col("_brace"), F.lit("not_object"))
         .when(F.coalesce(_json_type(v, "tradeTime") != _INTEGER, F.lit(True)), F.lit("no_trade_time"))
         .when(F.coalesce(_json_type(v, "symbol") != _STRING, F.lit(True)), F.lit("no_symbol"))
     )
-    return staged.select(
-        "*",
-        reason.alias("_reason"),
-        F.variant_get(v, "$.symbol", "string").alias("_symbol"),
-        _typed(v, "tradeId", _INTEGER, "bigint").alias("_trade_id"),
-        F.variant_get(v, "$.tradeTime", "bigint").alias("_trade_time_ms"),
-        _number_text(v, "price").alias("_price"),
-        _number_text(v, "quantity").alias("_quantity"),
-        _typed(v, "isBuyerMaker", _BOOLEAN, "boolean").alias("_is_buyer_maker"),
-        _typed(v, "maker", _BOOLEAN, "boolean").alias("_maker"),
+    decoded = F.struct(
+        reason.alias("reason"),
+        F.variant_get(v, "$.symbol", "string").alias("symbol"),
+        _typed(v, "tradeId", _INTEGER, "bigint").alias("trade_id"),
+        F.variant_get(v, "$.tradeTime", "bigint").alias("trade_time_ms"),
+        _number_text(v, "price").alias("price"),
+        _number_text(v, "quantity").alias("quantity"),
+        _typed(v, "isBuyerMaker", _BOOLEAN, "boolean").alias("is_buyer_maker"),
+        _typed(v, "maker", _BOOLEAN, "boolean").alias("maker"),
     )
+    return staged.select(*messages.columns, decoded.alias("_d"))
+
+
+def _where(classified: DataFrame, accepted_rows: bool) -> DataFrame:
+    """Rows of one side of the split, with ``_d`` kept.
+
+    Written as an ``explode`` of a zero- or one-element array rather than a
+    filter: the optimizer pushes filters below projections by inlining them,
+    which would parse each payload a second time; a generator is a barrier
+    it does not inline into.
+    """
+    side = F.col("_d.reason").isNull() if accepted_rows else F.col("_d.reason").isNotNull()
+    keep = [c for c in classified.columns if c != "_d"]
+    return classified.select(*keep, F.explode(F.when(side, F.array("_d"))).alias("_d"))
 
 
 def accepted(classified: DataFrame, keep_arrival: bool = False) -> DataFrame:
@@ -91,40 +123,40 @@ def accepted(classified: DataFrame, keep_arrival: bool = False) -> DataFrame:
     for jobs that order trades by arrival.
     """
     arrival = ["timestamp"] if keep_arrival else []
-    return classified.where(F.col("_reason").isNull()).select(
+    return _where(classified, True).select(
         "topic",
         "partition",
         "offset",
         *arrival,
-        F.col("_symbol").alias("symbol"),
-        F.col("_trade_id").alias("trade_id"),
-        from_epoch_ms("_trade_time_ms").alias("trade_time"),
-        F.col("_price").alias("price"),
-        F.col("_quantity").alias("quantity"),
-        F.col("_is_buyer_maker").alias("is_buyer_maker"),
-        F.col("_maker").alias("maker"),
+        F.col("_d.symbol").alias("symbol"),
+        F.col("_d.trade_id").alias("trade_id"),
+        from_epoch_ms("_d.trade_time_ms").alias("trade_time"),
+        F.col("_d.price").alias("price"),
+        F.col("_d.quantity").alias("quantity"),
+        F.col("_d.is_buyer_maker").alias("is_buyer_maker"),
+        F.col("_d.maker").alias("maker"),
     )
 
 
 def rejected(classified: DataFrame) -> DataFrame:
     """Messages that cannot become trades, with their raw value and reason."""
-    return classified.where(F.col("_reason").isNotNull()).select(
+    return _where(classified, False).select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         F.col("value").alias("raw_value"),
-        F.col("_reason").alias("reason"),
+        F.col("_d.reason").alias("reason"),
     )
 
 
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Accepted messages as typed trades; repeated messages stay repeated."""
-    out = accepted(classify(messages))
+    out = accepted(classify(spread(messages)))
     assert tuple(out.columns) == TRADE_COLUMNS
     return out
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with the first reason that applies."""
-    return rejected(classify(messages))
+    return rejected(classify(spread(messages)))

@@ -36,7 +36,7 @@ def tracked_trades(spark: SparkSession, tables_dir: str, keep_arrival: bool = Fa
     parsed.  ``keep_arrival`` keeps the broker ``timestamp`` for ordering.
     """
     messages = on_tracked_topics(landed_messages(spark, tables_dir), symbols_table(spark, tables_dir))
-    return dec.accepted(dec.classify(messages), keep_arrival)
+    return dec.accepted(dec.classify(dec.spread(messages)), keep_arrival)
 
 
 # -- messages ----------------------------------------------------------------
