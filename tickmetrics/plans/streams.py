@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmetrics.model import SYMBOLS_SCHEMA
 from tickmetrics.plans.trades import tracked_trades
-from tickmetrics.streaming import replay
+from tickmetrics.session import new_run_dir
+from tickmetrics.sources.messages import landed_messages
+from tickmetrics.sources.tables import read_table
+from tickmetrics.streaming import jobs, replay
 
 
 def _assigned(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -36,3 +40,40 @@ def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per micro-batch: trades in, event-time high mark, watermark, drops."""
     trades, assigned = _assigned(spark, tables_dir)
     return replay.watermark_progress(trades, assigned)
+
+
+# -- running the streaming job ---------------------------------------------
+
+
+def _run(
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    root: str | None,
+    output_mode: str = "update",
+    dedup: bool = False,
+) -> DataFrame:
+    root = root or new_run_dir(spark, name)
+    symbols = read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
+    messages = landed_messages(spark, tables_dir, stream=True)
+    jobs.run_to_end(jobs.start_quarantine(messages, symbols, root))
+    jobs.run_to_end(
+        jobs.start_metrics(messages, symbols, root, output_mode=output_mode, dedup=dedup, trigger=None)
+    )
+    return jobs.stored_bars(spark, root)
+
+
+def stream_trade_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Streams the landed messages through the metrics job (update mode) and
+    returns the latest revision of every stored window."""
+    return _run(spark, tables_dir, "stream_trade_metrics", root)
+
+
+def stream_trade_metrics_dedup(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """As :func:`stream_trade_metrics`, counting each (symbol, trade_id) once."""
+    return _run(spark, tables_dir, "stream_trade_metrics_dedup", root, dedup=True)
+
+
+def stream_final_bars(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The metrics job in append mode: each window stored once, when closed."""
+    return _run(spark, tables_dir, "stream_final_bars", root, output_mode="append")
