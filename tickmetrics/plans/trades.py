@@ -148,3 +148,43 @@ def exact_interval_bars(spark: SparkSession, tables_dir: str, interval: str = "5
 def literal_ms_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legacy bars with 60 ms windows."""
     return trade_bars(spark, tables_dir, LITERAL_MS_WIDTH)
+
+
+# -- first-seen filter -------------------------------------------------------
+
+
+def _keyed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    trades = tracked_trades(spark, tables_dir, keep_arrival=True)
+    return trades.where(F.col("trade_id").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "symbol", "trade_id"
+    )
+
+
+def bloom_seen_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The compact filter of every seen trade key: ``word, bits`` plus its
+    size (``num_bits``) and hash count (``num_hashes``)."""
+    from tickmetrics.operators import bloom
+
+    keys = _keyed_trades(spark, tables_dir)
+    m, k = bloom.bloom_size(bloom.capacity_for(keys))
+    return bloom.build(keys, m, k).select(
+        "word", "bits", F.lit(m).cast("long").alias("num_bits"), F.lit(k).alias("num_hashes")
+    )
+
+
+def bloom_new_trades(spark: SparkSession, tables_dir: str, prior: DataFrame | None = None) -> DataFrame:
+    """Approximate first-seen test of every keyed trade, in arrival order.
+
+    ``prior`` is a filter saved by :func:`bloom_seen_ids` (with the same
+    size) from earlier trades, so the test continues across restarts.
+    """
+    from tickmetrics.operators import bloom
+
+    keys = _keyed_trades(spark, tables_dir)
+    if prior is not None:
+        m, k = prior.select("num_bits", "num_hashes").first()
+    else:
+        m, k = bloom.bloom_size(bloom.capacity_for(keys))
+    return bloom.probe(keys, m, k, prior).select(
+        "topic", "partition", "offset", "symbol", "trade_id", "is_new"
+    )
