@@ -403,3 +403,28 @@ def movers_table(
         "price_direction",
         "volume_direction",
     )
+
+
+# -- forecasting -------------------------------------------------------------
+
+
+def stored_metric_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest revision of the four stored metric tables joined per window."""
+    from tickmetrics.model import METRIC_TABLES
+
+    parts = []
+    for table in METRIC_TABLES.values():
+        t = latest_revision(read_table(spark, tables_dir, table.table).drop("metric"))
+        parts.append(t.select("symbol", "timestamp", *table.measures))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, ["symbol", "timestamp"], "full")
+    return out
+
+
+def price_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted direction of each symbol's next one-minute mean price, with
+    the model's held-out accuracy."""
+    from tickmetrics.operators.forecast import bar_features, fit_and_predict
+
+    return fit_and_predict(bar_features(stored_metric_bars(spark, tables_dir)))
