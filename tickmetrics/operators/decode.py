@@ -50,17 +50,19 @@ def _number_text(v: Column, name: str) -> Column:
     return parse_decimal(F.try_variant_get(v, f"$.{name}", "string"))
 
 
-def spread(messages: DataFrame) -> DataFrame:
-    """Spreads an under-split batch source over the cluster before parsing.
+def spread(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spreads an under-split source over the cluster before parsing.
 
-    Parsing JSON is the costly step.  A source that arrives in fewer
+    Parsing JSON is the costly step.  A batch source that arrives in fewer
     partitions than the cluster has cores (a few large files, or one large
     row group) is redistributed round-robin first; a large landed table
     already has more splits than cores and is left as it is, without a
-    shuffle.  Streaming sources are left to their own partitioning.
+    shuffle.  A stream is spread only when ``partitions`` is given (a file
+    stream of few large files); a Kafka stream should rather set the
+    source's ``minPartitions``.
     """
     if messages.isStreaming:
-        return messages
+        return messages.repartition(partitions) if partitions else messages
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() >= cores:
         return messages

@@ -56,10 +56,20 @@ def _run(
     root = root or new_run_dir(spark, name)
     symbols = read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
     messages = landed_messages(spark, tables_dir, stream=True)
-    jobs.run_to_end(jobs.start_quarantine(messages, symbols, root))
-    jobs.run_to_end(
-        jobs.start_metrics(messages, symbols, root, output_mode=output_mode, dedup=dedup, trigger=None)
+    # The landed table is one large file per scale: spread its parsing.
+    cores = spark.sparkContext.defaultParallelism
+    quarantine = jobs.start_quarantine(messages, symbols, root, parse_partitions=cores)
+    metrics = jobs.start_metrics(
+        messages,
+        symbols,
+        root,
+        output_mode=output_mode,
+        dedup=dedup,
+        trigger=None,
+        parse_partitions=cores,
     )
+    jobs.run_to_end(quarantine)
+    jobs.run_to_end(metrics)
     return jobs.stored_bars(spark, root)
 
 
