@@ -13,14 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmetrics.model import SYMBOLS_SCHEMA
 from tickmetrics.plans.trades import tracked_trades
-from tickmetrics.session import new_run_dir
+from tickmetrics.session import new_run_dir, stage
 from tickmetrics.sources.messages import landed_messages
 from tickmetrics.sources.tables import read_table
 from tickmetrics.streaming import jobs, replay
 
 
 def _assigned(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    trades = tracked_trades(spark, tables_dir, keep_arrival=True)
+    # The model reads the trades twice (batch summary, then assignment), so
+    # they are decoded once and staged.
+    trades = stage(tracked_trades(spark, tables_dir, keep_arrival=True), "decoded_trades")
     return trades, replay.assign_batches(trades)
 
 

@@ -154,10 +154,15 @@ def literal_ms_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keyed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed trades in arrival order, decoded once and staged: sizing the
+    filter and probing it are two passes."""
+    from tickmetrics.session import stage
+
     trades = tracked_trades(spark, tables_dir, keep_arrival=True)
-    return trades.where(F.col("trade_id").isNotNull()).select(
+    keyed = trades.where(F.col("trade_id").isNotNull()).select(
         "topic", "partition", "offset", "timestamp", "symbol", "trade_id"
     )
+    return stage(keyed, "keyed_trades")
 
 
 def bloom_seen_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,3 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickmetrics/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, job: str):
+    """Writes ``df`` to a fresh folder under the checkpoint root and reads it back.
+
+    Used where a job makes several passes over rows that are costly to
+    derive (decoded messages): every pass then reads the written columns, the
+    lineage is cut, and a lost executor costs a re-read rather than a re-parse.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, job)}/staged"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
