@@ -12,6 +12,7 @@ from tickmetrics.plans.queries_sql import load_sql
 
 JOBS = {
     "scan_raw_feed": fd.scan_raw_feed,
+    "set_aside_feed": fd.set_aside_feed,
     "normalize_trades": fd.normalize_trades,
     "encode_trades": fd.encode_trades,
     "cast_numerics": fd.cast_numerics,

@@ -11,6 +11,7 @@ from tickmetrics.plans.queries_sql import load_sql
 JOBS = {
     "decode_trades": t.decode_trades,
     "quarantine_bad_messages": t.quarantine_bad_messages,
+    "quarantine_summary": t.quarantine_summary,
     "filter_universe": t.filter_universe,
     "scan_trade_topics": t.scan_trade_topics,
     "topic_name": t.topic_name_job,

@@ -193,3 +193,14 @@ def bloom_new_trades(spark: SparkSession, tables_dir: str, prior: DataFrame | No
     return bloom.probe(keys, m, k, prior).select(
         "topic", "partition", "offset", "symbol", "trade_id", "is_new"
     )
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per topic and reason, with the first and last broker
+    time they arrived: a producer-health report over the quarantine."""
+    rejects = dec.quarantine(landed_messages(spark, tables_dir))
+    return rejects.groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )

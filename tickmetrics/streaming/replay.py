@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.time import epoch_ms, floor_bucket
+from tickmetrics.operators.universe import bounded_broadcast
 from tickmetrics.model import BAR_MEASURES, BAR_WIDTH_MS, TRIGGER_INTERVAL_MS, WATERMARK_DELAY_MS
 
 INTERVALS_PER_BLOCK = 8_640  # one day of 10-second intervals
@@ -84,7 +85,12 @@ def assign_batches(
 ) -> DataFrame:
     """Every trade with ``batch_index``, ``watermark_ms``, its window start
     (``timestamp``, ms) and ``dropped``."""
-    batches = batch_table(trades, trigger_ms, delay_ms).select("interval", "batch_index", "watermark_ms")
+    # One row per 10-second interval with trades: bounded by the time span,
+    # not the volume, and broadcast after a count so that a busy interval is
+    # never gathered into one task by a shuffle.
+    batches = bounded_broadcast(
+        batch_table(trades, trigger_ms, delay_ms).select("interval", "batch_index", "watermark_ms")
+    )
     tt = epoch_ms("trade_time")
     keyed = trades.withColumn(
         "interval", F.floor(epoch_ms("timestamp") / trigger_ms).cast("long")
