@@ -56,3 +56,15 @@ def test_prior_filter_carries_over_a_restart(spark, odd):
     resumed = bloom.probe(late, m, k, saved)
     whole = bloom.probe(keyed, m, k)
     assert sorted(resumed.collect()) == sorted(whole.join(late.select("topic", "partition", "offset").distinct(), ["topic", "partition", "offset"], "left_semi").collect())
+
+
+def test_saved_filter_reloads_and_grows(spark, odd, tmp_path):
+    keyed = t._keyed_trades(spark, odd)
+    m, k = bloom.bloom_size(1_000_000)
+    half = keyed.where(F.col("offset") % 2 == 0)
+    bloom.save(bloom.build(half, m, k), str(tmp_path / "f"), m, k)
+    loaded = bloom.load(spark, str(tmp_path / "f"))
+    assert loaded.select("num_bits").first()[0] == m
+    grown = bloom.updated(loaded, keyed, m, k)
+    whole = bloom.build(keyed, m, k)
+    assert sorted(grown.collect()) == sorted(whole.collect())

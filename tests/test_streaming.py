@@ -72,3 +72,17 @@ def test_storage_jobs_match_sql(spark, odd):
         cols, expected = duck(odd, load_sql(name))
         assert df.columns == cols, name
         assert_same_rows(rows_of(df), expected)
+
+
+def test_progress_reports_watermark_drops(spark, sf001):
+    from tickmetrics.model import SYMBOLS_SCHEMA
+    from tickmetrics.sources.messages import landed_messages
+    from tickmetrics.sources.tables import read_table
+    from tickmetrics.streaming import jobs
+
+    root = new_run_dir(spark, "test-progress")
+    symbols = read_table(spark, sf001, "symbols", SYMBOLS_SCHEMA)
+    q = jobs.run_to_end(jobs.start_metrics(landed_messages(spark, sf001, stream=True), symbols, root, trigger=None))
+    report = jobs.progress_report(q)
+    assert report and report[0]["input_rows"] > 0
+    assert all(r["dropped_by_watermark"] >= 0 for r in report)

@@ -38,3 +38,19 @@ def test_matches_sql(spark, name, folder, request):
     cols, expected = duck(tables_dir, load_sql(name))
     assert df.columns == cols
     assert_same_rows(rows_of(df), expected)
+
+
+def test_minute_bars_sum_to_coarse_bars(spark, sf001):
+    from pyspark.sql import functions as F
+
+    minute = t.trade_bars(spark, sf001)
+    coarse = t.exact_interval_bars(spark, sf001, "15m")
+    summed = minute.groupBy("symbol", (F.col("timestamp") - F.col("timestamp") % 900_000).alias("timestamp")).agg(
+        F.sum("trade_count").alias("trade_count"), F.sum("total_trade_volume").alias("total_trade_volume")
+    )
+    got = {(r.symbol, r.timestamp): (r.trade_count, r.total_trade_volume) for r in coarse.collect()}
+    want = {(r.symbol, r.timestamp): (r.trade_count, r.total_trade_volume) for r in summed.collect()}
+    assert got.keys() == want.keys()
+    for key, (n, v) in want.items():
+        assert got[key][0] == n
+        assert (got[key][1] is None and v is None) or abs(got[key][1] - v) <= 1e-9 * max(1.0, abs(v))

@@ -90,3 +90,25 @@ def probe(rows: DataFrame, m: int, k: int, prior: DataFrame | None = None) -> Da
     return copies.select(
         *rows.columns, (F.col("_fresh") & (F.col("_copy") == 1)).alias("is_new")
     )
+
+
+def save(filter_words: DataFrame, path: str, m: int, k: int) -> None:
+    """Stores a filter with its size, so a restarted job can continue with it."""
+    filter_words.select(
+        "word", "bits", F.lit(m).cast("long").alias("num_bits"), F.lit(k).alias("num_hashes")
+    ).write.mode("overwrite").parquet(path)
+
+
+def load(spark, path: str) -> DataFrame:
+    """A filter stored by :func:`save` (``word, bits, num_bits, num_hashes``)."""
+    return spark.read.parquet(path)
+
+
+def updated(prior: DataFrame, keys: DataFrame, m: int, k: int) -> DataFrame:
+    """The filter after adding ``keys``: a word-wise OR of the two."""
+    return (
+        prior.select("word", "bits")
+        .unionByName(build(keys, m, k))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
