@@ -50,7 +50,9 @@ def _number_text(v: Column, name: str) -> Column:
     return parse_decimal(F.try_variant_get(v, f"$.{name}", "string"))
 
 
-def spread(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+def spread(
+    messages: DataFrame, partitions: int | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Spreads an under-split source over the cluster before parsing.
 
     Parsing JSON is the costly step.  A batch source that arrives in fewer
@@ -60,11 +62,16 @@ def spread(messages: DataFrame, partitions: int | None = None) -> DataFrame:
     shuffle.  A stream is spread only when ``partitions`` is given (a file
     stream of few large files); a Kafka stream should rather set the
     source's ``minPartitions``.
+
+    ``source`` is the plain scan ``messages`` derives from through narrow
+    operations (a broadcast filter); its split count is read instead, so
+    that planning the check never runs a stage of ``messages``.
     """
     if messages.isStreaming:
         return messages.repartition(partitions) if partitions else messages
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
+    probe = source if source is not None else messages
+    if probe.rdd.getNumPartitions() >= cores:
         return messages
     return messages.repartition(cores)
 

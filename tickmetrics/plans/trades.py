@@ -35,8 +35,9 @@ def tracked_trades(spark: SparkSession, tables_dir: str, keep_arrival: bool = Fa
     The topic filter runs before decoding, so untracked messages are never
     parsed.  ``keep_arrival`` keeps the broker ``timestamp`` for ordering.
     """
-    messages = on_tracked_topics(landed_messages(spark, tables_dir), symbols_table(spark, tables_dir))
-    return dec.accepted(dec.classify(dec.spread(messages)), keep_arrival)
+    landed = landed_messages(spark, tables_dir)
+    messages = on_tracked_topics(landed, symbols_table(spark, tables_dir))
+    return dec.accepted(dec.classify(dec.spread(messages, source=landed)), keep_arrival)
 
 
 # -- messages ----------------------------------------------------------------

@@ -33,21 +33,26 @@ def kafka_messages(
     topics: Sequence[str],
     starting_offsets: str = "latest",
     stream: bool = True,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Messages of ``topics`` from a Kafka cluster (needs the Kafka connector).
 
     ``starting_offsets`` is ``earliest`` or ``latest``; a batch read runs to
-    the latest offsets.
+    the latest offsets.  Each topic has one partition and one topic may
+    carry a large share of all trades, so ``min_partitions`` (e.g. the
+    cluster's core count) splits large offset ranges into several tasks at
+    the source, without a shuffle.
     """
     reader = spark.readStream if stream else spark.read
-    return (
+    reader = (
         reader.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
-        .load()
-        .select(*ENVELOPE)
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", int(min_partitions))
+    return reader.load().select(*ENVELOPE)
 
 
 def scan_topics(messages: DataFrame, symbols: DataFrame, topics: Sequence[str] | None = None) -> DataFrame:
