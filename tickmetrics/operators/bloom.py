@@ -37,10 +37,13 @@ def bloom_size(n: int, fpp: float = FALSE_POSITIVE_RATE) -> tuple[int, int]:
 
 
 def capacity_for(keys: DataFrame) -> int:
-    """Keys to size for: at least the minimum, else the (estimated) distinct
-    keys with headroom for the estimate's error."""
-    approx = keys.agg(F.approx_count_distinct(F.struct("symbol", "trade_id"), 0.01)).first()[0] or 0
-    return max(MIN_CAPACITY, math.ceil(approx * 1.05))
+    """Keys to size for: at least the minimum, else the number of keyed rows.
+
+    The row count bounds the distinct keys from above (repeats are a small
+    share of rows) and needs no aggregation; sizing for more keys only
+    lowers the false-positive rate.
+    """
+    return max(MIN_CAPACITY, keys.count())
 
 
 def positions(m: int, k: int) -> Column:
