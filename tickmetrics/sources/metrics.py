@@ -22,17 +22,19 @@ KEY = ("symbol", "timestamp")
 def latest_revision(bars: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One row per key: the stored row with the highest ``batch_id``.
 
-    Planned as a hash aggregate of ``max(struct(batch_id, ...))``: partial
-    aggregation runs before the shuffle, so a key with many revisions (or a
-    symbol holding a large share of rows) is reduced map-side, and no sort is
-    needed.  Rows tied on ``batch_id`` are exact copies, so the pick is
-    deterministic.  Column order is preserved.
+    Planned as one aggregate of ``max_by(column, batch_id)`` per column:
+    partial aggregation runs before the shuffle, so a key with many
+    revisions (or a symbol holding a large share of rows) is reduced
+    map-side, and no sort is needed while every column is fixed-width (the
+    value columns the queries read), which lets Spark use its hash
+    aggregate.  Rows tied on ``batch_id`` are exact copies, so the columns
+    picked from them agree.  Column order is preserved.
     """
     key = list(key)
     others = [c for c in bars.columns if c not in key and c != "batch_id"]
-    packed = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in others])).alias("_r")
-    out = bars.groupBy(*key).agg(packed)
-    return out.select(*[F.col(c) if c in key else F.col(f"_r.{c}").alias(c) for c in bars.columns])
+    picks = [F.max_by(c, "batch_id").alias(c) for c in others]
+    out = bars.groupBy(*key).agg(*picks, F.max("batch_id").alias("batch_id"))
+    return out.select(*bars.columns)
 
 
 def scan_metric(
