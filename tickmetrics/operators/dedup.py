@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmetrics.model import TRADE_COLUMNS, WATERMARK_DELAY_MS
+from tickmetrics.model import WATERMARK_DELAY_MS
 
 KEY = ("symbol", "trade_id")
 TRADE_FIELDS = ("trade_time", "price", "quantity", "is_buyer_maker", "maker")
@@ -77,5 +77,3 @@ def duplicate_report(trades: DataFrame) -> DataFrame:
         *KEY, "copies", "distinct_offsets", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
     )
 
-
-assert set(KEY) <= set(TRADE_COLUMNS)

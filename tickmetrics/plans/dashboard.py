@@ -10,14 +10,15 @@ tables (one view per table name); the tests compare each job with them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmetrics.functions.display import format_time, metric_label
 from tickmetrics.functions.time import floor_bucket
-from tickmetrics.model import INTERVALS_MS, METRICS, SERIES_LIMIT, interval_ms, resolve_metric
+from tickmetrics.model import INTERVALS_MS, METRIC_TABLES, METRICS, SERIES_LIMIT, interval_ms, resolve_metric
 from tickmetrics.operators import changes as chg
 from tickmetrics.operators import rollup as ru
+from tickmetrics.operators.forecast import bar_features, fit_and_predict
 from tickmetrics.sources.metrics import all_metric_values, latest_revision, metric_values, scan_metric
 from tickmetrics.sources.tables import read_table
 
@@ -150,8 +151,6 @@ def floor_bucket_job(spark: SparkSession, tables_dir: str, interval: str = CHANG
 
 def order_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest price bars numbered 1..n per symbol by window start."""
-    from pyspark.sql import Window
-
     bars = latest_revision(
         read_table(spark, tables_dir, "price_bars").select(
             "symbol", "timestamp", "rolling_avg_price", "batch_id"
@@ -229,8 +228,6 @@ def chart_points(
     interval: str = CHANGES_INTERVAL,
 ) -> DataFrame:
     """Series rows as chart points (time, value, max, min), numbered by time."""
-    from pyspark.sql import Window
-
     series = metric_series(spark, tables_dir, symbol, metric, interval)
     return series.select(
         F.col("bucket").alias("timestamp"),
@@ -410,8 +407,6 @@ def movers_table(
 
 def stored_metric_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest revision of the four stored metric tables joined per window."""
-    from tickmetrics.model import METRIC_TABLES
-
     parts = []
     for table in METRIC_TABLES.values():
         t = latest_revision(read_table(spark, tables_dir, table.table).drop("metric"))
@@ -425,6 +420,4 @@ def stored_metric_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted direction of each symbol's next one-minute mean price, with
     the model's held-out accuracy."""
-    from tickmetrics.operators.forecast import bar_features, fit_and_predict
-
     return fit_and_predict(bar_features(stored_metric_bars(spark, tables_dir)))

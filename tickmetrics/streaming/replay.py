@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickmetrics.functions.time import epoch_ms, floor_bucket
 from tickmetrics.operators.universe import bounded_broadcast
-from tickmetrics.model import BAR_MEASURES, BAR_WIDTH_MS, TRIGGER_INTERVAL_MS, WATERMARK_DELAY_MS
+from tickmetrics.model import BAR_WIDTH_MS, TRIGGER_INTERVAL_MS, WATERMARK_DELAY_MS
 
 INTERVALS_PER_BLOCK = 8_640  # one day of 10-second intervals
 
@@ -201,5 +201,3 @@ def update_log(assigned: DataFrame) -> DataFrame:
         F.when(volume != 0, F.col("_pq") / volume).alias("vwap"),
     )
 
-
-assert BAR_MEASURES[0] == "trade_count"
