@@ -28,6 +28,7 @@ LITERAL_MS_WIDTH = 60  # the legacy 'one-minute' bars: milliseconds read as seco
 
 
 def symbols_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The symbol universe with its fixed schema."""
     return read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
 
 
