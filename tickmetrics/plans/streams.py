@@ -19,28 +19,32 @@ from tickmetrics.sources.tables import read_table
 from tickmetrics.streaming import jobs, replay
 
 
-def _assigned(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _assigned(spark: SparkSession, tables_dir: str, late_filter_lag: int) -> tuple[DataFrame, DataFrame]:
     # The model reads the trades twice (batch summary, then assignment), so
     # they are decoded once and staged.
     trades = stage(tracked_trades(spark, tables_dir, keep_arrival=True), "decoded_trades")
-    return trades, replay.assign_batches(trades)
+    return trades, replay.assign_batches(trades, late_filter_lag=late_filter_lag)
 
 
-def stream_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The update-mode output log: per batch, the running bars it changed."""
-    _, assigned = _assigned(spark, tables_dir)
+def stream_updates(spark: SparkSession, tables_dir: str, late_filter_lag: int = 0) -> DataFrame:
+    """The update-mode output log: per batch, the running bars it changed.
+
+    ``late_filter_lag=1`` applies Spark's own late-row filter, which uses
+    the previous batch's watermark (see :func:`replay.assign_batches`).
+    """
+    _, assigned = _assigned(spark, tables_dir, late_filter_lag)
     return replay.update_log(assigned)
 
 
-def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_data(spark: SparkSession, tables_dir: str, late_filter_lag: int = 0) -> DataFrame:
     """Trades a streaming run drops because their window had closed."""
-    _, assigned = _assigned(spark, tables_dir)
+    _, assigned = _assigned(spark, tables_dir, late_filter_lag)
     return replay.late_trades(assigned)
 
 
-def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_watermark(spark: SparkSession, tables_dir: str, late_filter_lag: int = 0) -> DataFrame:
     """Per micro-batch: trades in, event-time high mark, watermark, drops."""
-    trades, assigned = _assigned(spark, tables_dir)
+    trades, assigned = _assigned(spark, tables_dir, late_filter_lag)
     return replay.watermark_progress(trades, assigned)
 
 

@@ -68,13 +68,21 @@ def batch_table(
         F.max("block_max").over(earlier).alias("prior_max"),
     )
     seen_before = F.greatest(F.col("prior_max"), F.col("local_before"))
-    return local.join(offsets, "block").select(
+    out = local.join(offsets, "block").select(
         "interval",
         (F.col("offset") + F.col("local_index")).cast("long").alias("batch_index"),
         "trades",
         F.greatest(F.col("prior_max"), F.col("local_through")).alias("max_trade_time_ms"),
         (seen_before - F.lit(delay_ms)).alias("watermark_ms"),
     )
+    # The watermark of the previous batch, by an equi-join of the (small)
+    # batch table to itself on the next index.
+    previous = out.select(
+        (F.col("batch_index") + 1).alias("batch_index"), F.col("watermark_ms").alias("previous_watermark_ms")
+    )
+    return out.join(previous, "batch_index", "left").select(
+        "interval", "batch_index", "trades", "max_trade_time_ms", "watermark_ms", "previous_watermark_ms"
+    )
 
 
 def assign_batches(
@@ -82,14 +90,26 @@ def assign_batches(
     width_ms: int = BAR_WIDTH_MS,
     trigger_ms: int = TRIGGER_INTERVAL_MS,
     delay_ms: int = WATERMARK_DELAY_MS,
+    late_filter_lag: int = 0,
 ) -> DataFrame:
-    """Every trade with ``batch_index``, ``watermark_ms``, its window start
-    (``timestamp``, ms) and ``dropped``."""
+    """Every trade with ``batch_index``, ``watermark_ms`` (the one that
+    decides lateness), its window start (``timestamp_ms``) and ``dropped``.
+
+    With ``late_filter_lag=0`` a trade of batch ``k`` is late against the
+    watermark in force for batch ``k``.  Spark's stateful operators filter
+    late rows with the previous batch's watermark (while evicting state with
+    the current one); ``late_filter_lag=1`` reproduces a real run exactly.
+    """
+    if late_filter_lag not in (0, 1):
+        raise ValueError("late_filter_lag must be 0 or 1")
+    deciding = "watermark_ms" if late_filter_lag == 0 else "previous_watermark_ms"
     # One row per 10-second interval with trades: bounded by the time span,
     # not the volume, and broadcast after a count so that a busy interval is
     # never gathered into one task by a shuffle.
     batches = bounded_broadcast(
-        batch_table(trades, trigger_ms, delay_ms).select("interval", "batch_index", "watermark_ms")
+        batch_table(trades, trigger_ms, delay_ms).select(
+            "interval", "batch_index", F.col(deciding).alias("watermark_ms")
+        )
     )
     tt = epoch_ms("trade_time")
     keyed = trades.withColumn(
@@ -123,6 +143,7 @@ def watermark_progress(trades: DataFrame, assigned: DataFrame) -> DataFrame:
     )
     return (
         batch_table(trades)
+        .drop("previous_watermark_ms")
         .join(dropped, "batch_index", "left")
         .select(
             "batch_index",
