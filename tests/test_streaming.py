@@ -86,3 +86,16 @@ def test_progress_reports_watermark_drops(spark, sf001):
     report = jobs.progress_report(q)
     assert report and report[0]["input_rows"] > 0
     assert all(r["dropped_by_watermark"] >= 0 for r in report)
+
+
+def test_precombine_keeps_first_row_per_key_and_all_unkeyed(spark):
+    from tickmetrics.operators.dedup import precombine
+
+    # Made-up rows for the test: a key repeated many times, a null id twice.
+    rows = [("A", 1, i) for i in range(50)] + [("B", None, 0), ("B", None, 1), ("A", 2, 0), (None, 3, 0), (None, 3, 1)]
+    df = spark.createDataFrame(rows, "symbol string, trade_id long, n long").coalesce(1)
+    def key(r):
+        return tuple((v is None, v if v is not None else 0) for v in r)
+
+    out = sorted((tuple(r) for r in precombine(df).collect()), key=key)
+    assert out == sorted([("A", 1, 0), ("B", None, 0), ("B", None, 1), ("A", 2, 0), (None, 3, 0)], key=key)

@@ -35,14 +35,57 @@ def first_arrivals(trades: DataFrame, arrival: tuple[str, ...] = ("timestamp", "
     return firsts.select(*trades.columns).unionByName(unkeyed)
 
 
-def dedup_stream(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+def _first_per_key_in_partition(batches):
+    """Keeps the first row of each ``(symbol, trade_id)`` in every Arrow batch
+    of a partition; rows without a trade id all pass.  Vectorised: one
+    grouped minimum of the row index per batch."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        if batch.num_rows == 0:
+            yield batch
+            continue
+        table = pa.Table.from_batches([batch])
+        index = pa.array(np.arange(table.num_rows, dtype=np.int64))
+        keyed = pc.is_valid(table["trade_id"])
+        firsts = (
+            table.filter(keyed)
+            .append_column("_i", index.filter(keyed))
+            .group_by(["symbol", "trade_id"])
+            .aggregate([("_i", "min")])["_i_min"]
+        )
+        keep = pc.or_(pc.invert(keyed), pc.is_in(index, value_set=firsts.combine_chunks()))
+        yield from table.filter(keep).to_batches()
+
+
+def precombine(trades: DataFrame) -> DataFrame:
+    """Drops repeats of a key within each partition before any shuffle.
+
+    The streaming deduplication shuffles every row to its key's state
+    partition; if one trade's copies were a large share of a micro-batch,
+    they would all meet in one task.  Collapsing them per partition first
+    (a stateless, Arrow-batched step) bounds what reaches that task to one
+    row per key and input partition, as partial aggregation does for the
+    batch path.
+    """
+    return trades.mapInArrow(_first_per_key_in_partition, trades.schema)
+
+
+def dedup_stream(
+    trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, combine_first: bool = True
+) -> DataFrame:
     """Streaming deduplication on ``(symbol, trade_id)`` within the watermark.
 
     ``dropDuplicatesWithinWatermark`` keeps the first arrival and forgets a
     key once the watermark passes its event time, so state stays bounded.
+    Repeats within a partition are collapsed first (:func:`precombine`).
     Rows without a trade id get a per-row key so that none of them is
     dropped.
     """
+    if combine_first:
+        trades = precombine(trades)
     keyed = trades.withColumn(
         "_row_key", F.when(F.col("trade_id").isNull(), F.expr("uuid()"))
     )
