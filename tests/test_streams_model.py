@@ -14,6 +14,7 @@ JOBS = {
     "stream_updates": s.stream_updates,
     "stream_late_data": s.stream_late_data,
     "stream_watermark": s.stream_watermark,
+    "late_trade_summary": s.late_trade_summary,
 }
 
 

@@ -10,6 +10,7 @@ and reproduced.  The jobs that actually stream live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmetrics.model import SYMBOLS_SCHEMA
 from tickmetrics.plans.trades import tracked_trades
@@ -93,3 +94,20 @@ def stream_trade_metrics_dedup(spark: SparkSession, tables_dir: str, root: str |
 def stream_final_bars(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """The metrics job in append mode: each window stored once, when closed."""
     return _run(spark, tables_dir, "stream_final_bars", root, output_mode="append")
+
+
+def late_trade_summary(spark: SparkSession, tables_dir: str, late_filter_lag: int = 0) -> DataFrame:
+    """Per symbol and UTC day of trade time: trades, trades a 10-second
+    streaming run drops behind the watermark, and their share - to size the
+    watermark delay."""
+    _, assigned = _assigned(spark, tables_dir, late_filter_lag)
+    day_ms = 86_400_000
+    ms = F.unix_millis("trade_time")
+    return (
+        assigned.groupBy("symbol", (ms - F.pmod(ms, F.lit(day_ms))).alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("trades"),
+            F.sum(F.col("dropped").cast("long")).alias("dropped"),
+        )
+        .withColumn("dropped_share", F.col("dropped") / F.col("trades"))
+    )
