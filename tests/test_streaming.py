@@ -99,3 +99,8 @@ def test_precombine_keeps_first_row_per_key_and_all_unkeyed(spark):
 
     out = sorted((tuple(r) for r in precombine(df).collect()), key=key)
     assert out == sorted([("A", 1, 0), ("B", None, 0), ("B", None, 1), ("A", 2, 0), (None, 3, 0)], key=key)
+
+
+def test_batch_ids_read_back_as_long(spark, sf0001):
+    written = storage.write_metrics(spark, sf0001)
+    assert dict(written.dtypes)["batch_id"] == "bigint"
