@@ -7,8 +7,8 @@ of blocks and the pairs found are verified by their Hamming distance.
 
 Equal fingerprints are one node, so exact copies make no pairs.  Many
 different fingerprints that meet in one block pair (a large group of near
-copies) aren't compared pair by pair either: each is linked to the values at
-half the distance, and two fingerprints within the distance meet in one of
+copies) aren't compared pair by pair either: each is listed under the values
+within one bit, and two fingerprints at a distance of two meet under one of
 those.  That finds the same groups with links that grow in proportion.
 """
 
@@ -77,10 +77,7 @@ def _signed(bits: int) -> int:
 
 def _near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """``a, b``: links among distinct fingerprints ``fp`` whose components are
-    those of all pairs within ``max_distance``.
-
-    Nodes are strings: fingerprints in hex, and meeting points marked ``m``.
-    """
+    those of all pairs within ``max_distance``."""
     blocks = max_distance + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
     mask = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(blocks)]
@@ -99,18 +96,19 @@ def _near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     pairs = (
         left.join(right, ["pair", "bits"])
         .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
-        .select(as_hex("a").alias("a"), as_hex("b").alias("b"))
+        .select("a", "b")
     )
-    flips = F.array(F.lit(0), *[F.lit(_signed(1 << i)) for i in range(64)]).cast("array<long>")
+    flips = F.array(*[F.lit(_signed(bit)) for bit in [0] + [1 << i for i in range(64)]])
     crowd = shared.where(F.col("count") > CROWDED).select("fp").distinct()
-    around = crowd.select("fp", F.explode(flips).alias("flip")).select(
-        as_hex("fp").alias("a"), F.col("fp").bitwiseXOR(F.col("flip")).alias("at")
-    )
-    if max_distance == 2:
-        met = around.select("a", F.concat(F.lit("m"), as_hex("at")).alias("b"))
-    else:  # at one bit, a neighbour is itself a fingerprint
-        met = around.join(crowd.select(F.col("fp").alias("at")), "at").select("a", as_hex("at").alias("b"))
-    return pairs.unionByName(met).distinct()
+    around = crowd.select("fp", F.explode(flips).alias("flip"))
+    # at most 65 fingerprints are within one bit of a value, so these lists stay short
+    near = around.groupBy(F.col("fp").bitwiseXOR(F.col("flip")).alias("at")).agg(F.collect_list("fp").alias("near"))
+    if max_distance == 1:  # then the value between them must be a fingerprint itself
+        near = near.join(crowd, F.col("at") == F.col("fp"), "left_semi")
+        links = near.select(F.col("at").alias("a"), F.explode("near").alias("b"))
+    else:
+        links = near.where(F.size("near") > 1).select(F.array_min("near").alias("a"), F.explode("near").alias("b"))
+    return pairs.unionByName(links.where("a != b")).distinct()
 
 
 def near_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -123,7 +121,7 @@ def near_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     if max_distance not in (0, 1, 2):
         raise ValueError("max_distance must be 0, 1 or 2")
     first = stage(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    grouped = first.withColumn("group", as_hex("fp"))
+    grouped = first.withColumn("group", F.col("fp"))
     if max_distance:
         roots = connected_components(_near_links(first.select("fp"), max_distance))
         grouped = grouped.join(roots, F.col("group") == F.col("node"), "left").select(
