@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.llm import decontaminate, mixing, simhash, tokens, toxicity
+from tickmetrics.llm import decontaminate, fingerprints, language, mixing, recompress, simhash, tokens, toxicity, warc
 from tickmetrics.session import new_run_dir
 from tickmetrics.sources.tables import read_table
 
@@ -122,3 +122,33 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_probability_").alias("probability"),
         F.col("_drawn_").alias("selected"),
     )
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language by its text; fold 2 of 4 is never learned from."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_on_documents(documents.where(_fold(4) != 2))
+    found = documents.select(
+        "doc_id",
+        F.coalesce(_fold(4) == 2, F.lit(True)).alias("held_out"),
+        language.identify(model, "text").alias("found"),
+    )
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited copy and of the next document."""
+    return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages as WARC archives and describes each record from them."""
+    folder = new_run_dir(spark, "warc")
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(archives, folder)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words less the passages that earlier documents hold."""
+    cut = recompress.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
