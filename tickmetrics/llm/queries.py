@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.llm import decontaminate, fingerprints, language, mixing, recompress, simhash, tokens, toxicity, warc
+from tickmetrics.llm import (
+    backoff,
+    decontaminate,
+    fingerprints,
+    language,
+    mixing,
+    recompress,
+    simhash,
+    tokens,
+    toxicity,
+    warc,
+)
 from tickmetrics.session import new_run_dir
 from tickmetrics.sources.tables import read_table
 
@@ -152,3 +163,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's words less the passages that earlier documents hold."""
     cut = recompress.remove_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How usual every document's wording is within the corpus."""
+    return backoff.score_documents(read_table(spark, tables_dir, "documents"))
