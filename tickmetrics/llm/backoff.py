@@ -7,9 +7,12 @@ words; the less usual its wording, the lower.
 
 Counts cover all documents.  Words get numbers by frequency: the most frequent
 ``VOCABULARY`` have their own, all others share one and split its probability
-evenly.  A pair of words is then one 64-bit key.  The table of pair counts is
-partitioned by key and joined to each text's pairs, whose logarithms are summed
-per text; adaptive execution splits the partitions of very common pairs.
+evenly.  A pair of words is then one 64-bit key.  All texts' pairs are
+partitioned by key, where each meets its count in the corpus, so that one
+shuffle serves both; the logarithms are then summed per text.  Pairs of
+two of the ``FREQUENT`` most frequent words would crowd into few partitions:
+there are few of them, so every task gets their counts and scores them itself.
+No other pair is more common than the word after those.
 
 Words are compared in lower case (A-Z) without ASCII punctuation.  Texts
 without words, and nulls, have no score.
@@ -24,10 +27,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmetrics.session import stage
+
 VOCABULARY = 1 << 16
+FREQUENT = 1 << 10
 BACKOFF = 0.4
 RARE, START = 0, 1  # numbers of all rarer words, and of what precedes the first word
 CHUNK_WORDS = 500_000
@@ -82,6 +88,7 @@ class Vocabulary:
 def count_words(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     """Counts all words of ``key, text``; only the ``size`` most frequent reach the driver."""
     counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = stage(counts, "backoff-words")
     total = counts.agg(F.sum("n"), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
     numbers = np.arange(len(top)) + START + 1
@@ -90,22 +97,80 @@ def count_words(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     return Vocabulary(top["word"].to_numpy(np.int64)[order], numbers[order], known, total[1] - len(top))
 
 
-def word_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``key, pair, n``: how often each pair of neighbouring words occurs in a text."""
+@dataclass(frozen=True)
+class Scorer:
+    """Logarithms of the chances of word pairs ``(before << 32) | word``."""
+
+    vocabulary: Vocabulary
+
+    def __call__(self, pair: np.ndarray, n: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
+        """``n`` times the logarithm for pairs that occur ``n`` times in a text
+        and ``everywhere`` times in the corpus."""
+        counts = np.maximum(self.vocabulary.counts, 1).astype(float)
+        total = max(int(self.vocabulary.counts.sum()), 1)
+        before, word, elsewhere = pair >> 32, pair & 0xFFFFFFFF, everywhere - n
+        context = np.where(before == START, total, counts[before])
+        chance = np.where(elsewhere > 0, elsewhere / context, BACKOFF * counts[word] / total)
+        return n * np.log10(np.where(word == RARE, chance / max(self.vocabulary.rare_words, 1), chance))
+
+
+def _pairs(sizes: np.ndarray, hashes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's pair with the word before it, and whether both are frequent."""
+    numbers = vocabulary.number(hashes).astype(np.int64)
+    before = np.concatenate([[START], numbers[:-1]])
+    before[np.cumsum(sizes) - sizes] = START
+    return (before << 32) | numbers, (before < FREQUENT) & (numbers < FREQUENT)
+
+
+def frequent_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Counts of all pairs of frequent words, by ``before * FREQUENT + word``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(FREQUENT * FREQUENT, np.int64)
+        for _, sizes, hashes in _chunks(batches):
+            pair, frequent = _pairs(sizes, hashes, vocabulary)
+            pair = pair[frequent]
+            total += np.bincount((pair >> 32) * FREQUENT + (pair & 0xFFFFFFFF), minlength=len(total))
+        at = np.flatnonzero(total)
+        yield _batch(at=at, n=total[at])
+
+    counts = texts.mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(FREQUENT * FREQUENT, np.int64)
+    table[counts["at"]] = counts["n"]
+    return table
+
+
+def text_pairs(texts: DataFrame, vocabulary: Vocabulary, frequent_counts: np.ndarray) -> DataFrame:
+    """``key, pair, n, log``: how often each pair occurs in a text.
+
+    The pairs of frequent words are summed up in one row per text, with their
+    ``log`` and a negative ``pair`` of its own.
+    """
+    score = Scorer(vocabulary)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, sizes, hashes in _chunks(batches):
-            numbers = vocabulary.number(hashes).astype(np.int64)
-            before = np.concatenate([[START], numbers[:-1]])
-            before[np.cumsum(sizes) - sizes] = START
+            pair, _ = _pairs(sizes, hashes, vocabulary)
             text = np.repeat(np.arange(len(keys)), sizes)
-            order = np.lexsort((numbers, before, text))
-            text, pair = text[order], (before[order] << 32) | numbers[order]
+            order = np.lexsort((pair, text))
+            text, pair = text[order], pair[order]
             new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])))
-            count = np.diff(np.append(new, len(pair))).astype(np.int32)
-            yield _batch(key=keys[text[new]], pair=pair[new], n=count)
-
-    return texts.mapInArrow(pairs, "key long, pair long, n int")
+            count = np.diff(np.append(new, len(pair)))
+            text, pair = text[new], pair[new]
+            before, word = pair >> 32, pair & 0xFFFFFFFF
+            known = (before < FREQUENT) & (word < FREQUENT)
+            everywhere = frequent_counts[before[known] * FREQUENT + word[known]]
+            logs = np.bincount(text[known], score(pair[known], count[known], everywhere), len(keys))
+            words = np.bincount(text[known], count[known], len(keys)).astype(np.int32)
+            yield _batch(key=keys, pair=keys | np.int64(-(1 << 63)), n=words, log=logs)
+            rest = ~known
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[text[rest]]), pa.array(pair[rest]), pa.array(count[rest].astype(np.int32))]
+                + [pa.nulls(int(rest.sum()), pa.float64())],
+                ["key", "pair", "n", "log"],
+            )
+
+    return texts.mapInArrow(pairs, "key long, pair long, n int, log double")
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -113,20 +178,17 @@ def score_documents(documents: DataFrame) -> DataFrame:
     keyed = documents.select("doc_id", F.xxhash64("text").alias("key"))
     texts = documents.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
     vocabulary = count_words(texts)
-    counts, total = np.maximum(vocabulary.counts, 1).astype(float), max(int(vocabulary.counts.sum()), 1)
+    score = Scorer(vocabulary)
 
-    def logs(pair: pd.Series, n: pd.Series, everywhere: pd.Series) -> pd.Series:
-        before, word = pair.to_numpy() >> 32, pair.to_numpy() & 0xFFFFFFFF
-        elsewhere = (everywhere - n).to_numpy(np.float64)
-        context = np.where(before == START, total, counts[before])
-        chance = np.where(elsewhere > 0, elsewhere / context, BACKOFF * counts[word] / total)
-        chance = np.where(word == RARE, chance / max(vocabulary.rare_words, 1), chance)
-        return pd.Series(np.log10(chance) * n.to_numpy())
+    def logs(pair: pd.Series, n: pd.Series, everywhere: pd.Series, log: pd.Series) -> pd.Series:
+        rest = log.isna().to_numpy()
+        out = log.to_numpy(np.float64, copy=True)
+        out[rest] = score(*(x.to_numpy(np.int64)[rest] for x in (pair, n, everywhere)))
+        return pd.Series(out)
 
-    pairs = word_pairs(texts, vocabulary)
-    table = word_pairs(texts, vocabulary).groupBy("pair").agg(F.sum("n").alias("everywhere"))
-    log = F.pandas_udf(logs, "double")("pair", "n", "everywhere")
-    scored = pairs.join(table, "pair").select("key", "n", log.alias("log"))
+    pairs = text_pairs(texts, vocabulary, frequent_pairs(texts, vocabulary))
+    counted = pairs.withColumn("everywhere", F.sum("n").over(Window.partitionBy("pair")))
+    scored = counted.select("key", "n", F.pandas_udf(logs, "double")("pair", "n", "everywhere", "log").alias("log"))
     # copies of a text add to both sums alike
     sums = scored.groupBy("key").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
     copies = keyed.groupBy("key").agg(F.count("*").alias("copies"))
