@@ -71,12 +71,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass(frozen=True)
 class Vocabulary:
     """``words``: sorted hashes; ``numbers``: their numbers; ``counts`` by number;
-    ``rare_words``: how many different words share the number ``RARE``."""
+    ``rare_words``: how many different words share the number ``RARE``;
+    ``frequent``: pairs of two numbers below this are counted apart."""
 
     words: np.ndarray
     numbers: np.ndarray
     counts: np.ndarray
     rare_words: int
+    frequent: int = FREQUENT
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.words):
@@ -85,7 +87,7 @@ class Vocabulary:
         return np.where(self.words[at] == hashes, self.numbers[at], RARE)
 
 
-def count_words(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
+def count_words(texts: DataFrame, size: int = VOCABULARY, frequent: int = FREQUENT) -> Vocabulary:
     """Counts all words of ``key, text``; only the ``size`` most frequent reach the driver."""
     counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stage(counts, "backoff-words")
@@ -94,7 +96,7 @@ def count_words(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
     numbers = np.arange(len(top)) + START + 1
     known = np.concatenate([[(total[0] or 0) - int(top["n"].sum()), 0], top["n"].to_numpy(np.int64)])
     order = np.argsort(top["word"].to_numpy(np.int64))
-    return Vocabulary(top["word"].to_numpy(np.int64)[order], numbers[order], known, total[1] - len(top))
+    return Vocabulary(top["word"].to_numpy(np.int64)[order], numbers[order], known, total[1] - len(top), frequent)
 
 
 @dataclass(frozen=True)
@@ -119,23 +121,24 @@ def _pairs(sizes: np.ndarray, hashes: np.ndarray, vocabulary: Vocabulary) -> tup
     numbers = vocabulary.number(hashes).astype(np.int64)
     before = np.concatenate([[START], numbers[:-1]])
     before[np.cumsum(sizes) - sizes] = START
-    return (before << 32) | numbers, (before < FREQUENT) & (numbers < FREQUENT)
+    return (before << 32) | numbers, (before < vocabulary.frequent) & (numbers < vocabulary.frequent)
 
 
 def frequent_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Counts of all pairs of frequent words, by ``before * FREQUENT + word``."""
+    """Counts of all pairs of frequent words, by ``before * frequent + word``."""
+    wide = vocabulary.frequent
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENT * FREQUENT, np.int64)
+        total = np.zeros(wide * wide, np.int64)
         for _, sizes, hashes in _chunks(batches):
             pair, frequent = _pairs(sizes, hashes, vocabulary)
             pair = pair[frequent]
-            total += np.bincount((pair >> 32) * FREQUENT + (pair & 0xFFFFFFFF), minlength=len(total))
+            total += np.bincount((pair >> 32) * wide + (pair & 0xFFFFFFFF), minlength=len(total))
         at = np.flatnonzero(total)
         yield _batch(at=at, n=total[at])
 
     counts = texts.mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(FREQUENT * FREQUENT, np.int64)
+    table = np.zeros(wide * wide, np.int64)
     table[counts["at"]] = counts["n"]
     return table
 
@@ -158,8 +161,8 @@ def text_pairs(texts: DataFrame, vocabulary: Vocabulary, frequent_counts: np.nda
             count = np.diff(np.append(new, len(pair)))
             text, pair = text[new], pair[new]
             before, word = pair >> 32, pair & 0xFFFFFFFF
-            known = (before < FREQUENT) & (word < FREQUENT)
-            everywhere = frequent_counts[before[known] * FREQUENT + word[known]]
+            known = (before < vocabulary.frequent) & (word < vocabulary.frequent)
+            everywhere = frequent_counts[before[known] * vocabulary.frequent + word[known]]
             logs = np.bincount(text[known], score(pair[known], count[known], everywhere), len(keys))
             words = np.bincount(text[known], count[known], len(keys)).astype(np.int32)
             yield _batch(key=keys, pair=keys | np.int64(-(1 << 63)), n=words, log=logs)
@@ -173,11 +176,11 @@ def text_pairs(texts: DataFrame, vocabulary: Vocabulary, frequent_counts: np.nda
     return texts.mapInArrow(pairs, "key long, pair long, n int, log double")
 
 
-def score_documents(documents: DataFrame) -> DataFrame:
+def score_documents(documents: DataFrame, size: int = VOCABULARY, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_words, score`` for every row of ``documents``."""
     keyed = documents.select("doc_id", F.xxhash64("text").alias("key"))
     texts = documents.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    vocabulary = count_words(texts)
+    vocabulary = count_words(texts, size, frequent)
     score = Scorer(vocabulary)
 
     def logs(pair: pd.Series, n: pd.Series, everywhere: pd.Series, log: pd.Series) -> pd.Series:
