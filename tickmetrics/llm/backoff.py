@@ -163,7 +163,7 @@ def text_pairs(texts: DataFrame, vocabulary: Vocabulary, frequent_counts: np.nda
             before, word = pair >> 32, pair & 0xFFFFFFFF
             known = (before < vocabulary.frequent) & (word < vocabulary.frequent)
             everywhere = frequent_counts[before[known] * vocabulary.frequent + word[known]]
-            logs = np.bincount(text[known], score(pair[known], count[known], everywhere), len(keys))
+            logs = np.bincount(text[known], score(pair[known], count[known], everywhere), len(keys)).astype(float)
             words = np.bincount(text[known], count[known], len(keys)).astype(np.int32)
             yield _batch(key=keys, pair=keys | np.int64(-(1 << 63)), n=words, log=logs)
             rest = ~known
