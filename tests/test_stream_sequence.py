@@ -66,7 +66,7 @@ def batch_files(spark, tmp_path_factory):
 
 
 def _per_batch(spark, root):
-    rows = spark.read.parquet(f"{root}/volume_bars").collect()
+    rows = spark.read.parquet(f"{root}/volume_bars.parquet").collect()
     out = {}
     for r in rows:
         out.setdefault(r.batch_id, {})[(r.timestamp - T0) // 1000] = (r.trade_count, r.total_trade_volume)

@@ -37,7 +37,7 @@ def test_backfill_twice_with_one_batch_id_is_stored_once(spark, sf001):
     again = storage.backfill_trade_metrics(spark, sf001, batch_id=7, root=root)
     assert_same_rows(rows_of(again), first)
     assert_same_rows(first, rows_of(t.trade_bars(spark, sf001)))
-    raw = spark.read.parquet(f"{root}/volume_bars")
+    raw = spark.read.parquet(f"{root}/volume_bars.parquet")
     assert raw.count() == len(first)
     assert [r.batch_id for r in committed_batches(spark, root).collect()] == [7]
     assert spark.read.parquet(f"{root}/quarantine").count() > 0
@@ -85,19 +85,21 @@ def test_progress_reports_watermark_drops(spark, sf001):
     q = jobs.run_to_end(jobs.start_metrics(landed_messages(spark, sf001, stream=True), symbols, root, trigger=None))
     report = jobs.progress_report(q)
     assert report and report[0]["input_rows"] > 0
-    assert all(r["dropped_by_watermark"] >= 0 for r in report)
+    assert report[0]["dropped_by_watermark"] == 0  # nothing is late before there is a watermark
 
 
 def test_precombine_keeps_first_row_per_key_and_all_unkeyed(spark):
     from tickmetrics.operators.dedup import precombine
 
     # Made-up rows for the test: a key repeated many times, a null id twice.
+    # The column n is the order of arrival.
     rows = [("A", 1, i) for i in range(50)] + [("B", None, 0), ("B", None, 1), ("A", 2, 0), (None, 3, 0), (None, 3, 1)]
-    df = spark.createDataFrame(rows, "symbol string, trade_id long, n long").coalesce(1)
+    df = spark.createDataFrame(rows, "symbol string, trade_id long, n long")
+    df = df.selectExpr("*", "timestamp_millis(n) as timestamp", "n as offset").orderBy(F.desc("n")).coalesce(1)
     def key(r):
         return tuple((v is None, v if v is not None else 0) for v in r)
 
-    out = sorted((tuple(r) for r in precombine(df).collect()), key=key)
+    out = sorted((tuple(r) for r in precombine(df).select("symbol", "trade_id", "n").collect()), key=key)
     assert out == sorted([("A", 1, 0), ("B", None, 0), ("B", None, 1), ("A", 2, 0), (None, 3, 0)], key=key)
 
 

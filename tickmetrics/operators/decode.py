@@ -1,7 +1,8 @@
 """Decoding broker messages into typed trades.
 
 A message is accepted when its value is non-null, valid UTF-8, one JSON
-object, with ``tradeTime`` a JSON integer and ``symbol`` a JSON string.
+object and nothing after it, with ``tradeTime`` a JSON integer that a
+timestamp can hold and ``symbol`` a JSON string.
 Everything else is kept apart with the first reason that applies, so that it
 can be inspected and replayed.
 
@@ -30,9 +31,15 @@ _INTEGER = "BIGINT"
 _STRING = "STRING"
 _BOOLEAN = "BOOLEAN"
 
+# The parser stops after the first JSON value, so the payload is parsed as the
+# first element of an array that ends in this text: it is only found where the
+# payload was read to its end.
+_END = "#end of payload#"
+_MAX_MS = (1 << 63) // 1000 - 1  # timestamps hold microseconds in a long
+
 
 def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+    return F.variant_get(v, f"$[0].{name}", "variant")
 
 
 def _json_type(v: Column, name: str) -> Column:
@@ -42,12 +49,12 @@ def _json_type(v: Column, name: str) -> Column:
 
 def _typed(v: Column, name: str, json_type: str, spark_type: str) -> Column:
     """The field converted to ``spark_type`` when its JSON type matches, else null."""
-    return F.when(_json_type(v, name) == json_type, F.variant_get(v, f"$.{name}", spark_type))
+    return F.when(_json_type(v, name) == json_type, F.variant_get(v, f"$[0].{name}", spark_type))
 
 
 def _number_text(v: Column, name: str) -> Column:
     """A decimal given as text (or as a JSON number), as a finite double or null."""
-    return parse_decimal(F.try_variant_get(v, f"$.{name}", "string"))
+    return parse_decimal(F.try_variant_get(v, f"$[0].{name}", "string"))
 
 
 def spread(
@@ -88,22 +95,24 @@ def classify(messages: DataFrame) -> DataFrame:
     utf8 = F.is_valid_utf8(text)
     staged = messages.select(
         "*", utf8.alias("_utf8"), text.rlike(r"^[ \t\r\n]*\{").alias("_brace"),
-        F.when(utf8, F.try_parse_json(text)).alias("_v"),
+        F.when(utf8 & ~text.contains(_END), F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))).alias("_v"),
     )
     v = F.col("_v")
+    whole = F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
+    trade_time = _typed(v, "tradeTime", _INTEGER, "bigint")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(v.isNull(), F.lit("not_json"))
+        .when(~whole, F.lit("not_json"))
         .when(~F.col("_brace"), F.lit("not_object"))
-        .when(F.coalesce(_json_type(v, "tradeTime") != _INTEGER, F.lit(True)), F.lit("no_trade_time"))
+        .when(~F.coalesce(trade_time.between(-_MAX_MS, _MAX_MS), F.lit(False)), F.lit("no_trade_time"))
         .when(F.coalesce(_json_type(v, "symbol") != _STRING, F.lit(True)), F.lit("no_symbol"))
     )
     decoded = F.struct(
         reason.alias("reason"),
-        F.variant_get(v, "$.symbol", "string").alias("symbol"),
+        _typed(v, "symbol", _STRING, "string").alias("symbol"),
         _typed(v, "tradeId", _INTEGER, "bigint").alias("trade_id"),
-        F.variant_get(v, "$.tradeTime", "bigint").alias("trade_time_ms"),
+        trade_time.alias("trade_time_ms"),
         _number_text(v, "price").alias("price"),
         _number_text(v, "quantity").alias("quantity"),
         _typed(v, "isBuyerMaker", _BOOLEAN, "boolean").alias("is_buyer_maker"),

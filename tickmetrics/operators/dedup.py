@@ -26,69 +26,64 @@ def first_arrivals(trades: DataFrame, arrival: tuple[str, ...] = ("timestamp", "
     """
     order = [*arrival, *[c for c in ("topic", "partition") if c not in arrival]]
     rest = [c for c in trades.columns if c not in order and c not in KEY]
-    keyed = trades.where(F.col("trade_id").isNotNull())
-    first = keyed.groupBy(*KEY).agg(
-        F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_f")
-    )
-    firsts = first.select(*KEY, *[F.col(f"_f.{c}").alias(c) for c in order + rest])
-    unkeyed = trades.where(F.col("trade_id").isNull())
-    return firsts.select(*trades.columns).unionByName(unkeyed)
+    row = F.struct(*order, *rest)
+    # a row without an id is its own key; its exact copies are counted and unfolded again
+    alone = F.when(F.col("trade_id").isNull(), row).alias("_alone")
+    first = trades.groupBy(*KEY, alone).agg(F.min(row).alias("_f"), F.count(F.lit(1)).alias("_n"))
+    copies = F.when(F.col("trade_id").isNull(), F.col("_n").cast("int")).otherwise(1)
+    unfolded = first.select(*KEY, F.explode(F.array_repeat("_f", copies)).alias("_f"))
+    return unfolded.select(*[c if c in KEY else F.col(f"_f.{c}").alias(c) for c in trades.columns])
+
 
+def _first_per_key(batches):
+    """The earliest row of each ``(symbol, trade_id)`` of a partition, by broker
+    timestamp, then offset; rows without a trade id all pass.
 
-def _first_per_key_in_partition(batches):
-    """Keeps the first row of each ``(symbol, trade_id)`` in every Arrow batch
-    of a partition; rows without a trade id all pass.  Vectorised: one
-    grouped minimum of the row index per batch."""
+    Holds one row per key of the partition's part of a micro-batch.
+    """
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
+    firsts = None
     for batch in batches:
-        if batch.num_rows == 0:
-            yield batch
-            continue
         table = pa.Table.from_batches([batch])
-        index = pa.array(np.arange(table.num_rows, dtype=np.int64))
         keyed = pc.is_valid(table["trade_id"])
-        firsts = (
-            table.filter(keyed)
-            .append_column("_i", index.filter(keyed))
-            .group_by(["symbol", "trade_id"])
-            .aggregate([("_i", "min")])["_i_min"]
-        )
-        keep = pc.or_(pc.invert(keyed), pc.is_in(index, value_set=firsts.combine_chunks()))
-        yield from table.filter(keep).to_batches()
+        yield from table.filter(pc.invert(keyed)).to_batches()
+        table = table.filter(keyed)
+        table = table if firsts is None else pa.concat_tables([firsts, table])
+        table = table.sort_by([("timestamp", "ascending"), ("offset", "ascending")])
+        index = pa.array(np.arange(table.num_rows, dtype=np.int64))
+        kept = table.append_column("_i", index).group_by(["symbol", "trade_id"]).aggregate([("_i", "min")])
+        firsts = table.take(kept["_i_min"])
+    if firsts is not None:
+        yield from firsts.combine_chunks().to_batches()
 
 
 def precombine(trades: DataFrame) -> DataFrame:
-    """Drops repeats of a key within each partition before any shuffle.
-
-    The streaming deduplication shuffles every row to its key's state
-    partition; if one trade's copies were a large share of a micro-batch,
-    they would all meet in one task.  Collapsing them per partition first
-    (a stateless, Arrow-batched step) bounds what reaches that task to one
-    row per key and input partition, as partial aggregation does for the
-    batch path.
+    """Drops all but the first arrival of a key within each partition.
+
+    Applied before a shuffle by key, it bounds what reaches a task to one row
+    per key and input partition, as partial aggregation does in a batch; after
+    it, one row per key is left.  Spark has no stateless operator for this on
+    a stream, so it is one Arrow-batched step (executors need pyarrow).
     """
-    return trades.mapInArrow(_first_per_key_in_partition, trades.schema)
+    return trades.mapInArrow(_first_per_key, trades.schema)
 
 
-def dedup_stream(
-    trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, combine_first: bool = True
-) -> DataFrame:
+def dedup_stream(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Streaming deduplication on ``(symbol, trade_id)`` within the watermark.
 
-    ``dropDuplicatesWithinWatermark`` keeps the first arrival and forgets a
-    key once the watermark passes its event time, so state stays bounded.
-    Repeats within a partition are collapsed first (:func:`precombine`).
-    Rows without a trade id get a per-row key so that none of them is
-    dropped.
+    ``trades`` carry the broker ``timestamp`` and ``offset``: of a key's copies
+    in one micro-batch the first to arrive is kept, however rows are shuffled.
+    ``dropDuplicatesWithinWatermark`` then drops those whose key came in an
+    earlier batch, and forgets a key once the watermark passes its event time,
+    so state stays bounded.  Rows without a trade id get a per-row key so that
+    none of them is dropped.
     """
-    if combine_first:
-        trades = precombine(trades)
-    keyed = trades.withColumn(
-        "_row_key", F.when(F.col("trade_id").isNull(), F.expr("uuid()"))
-    )
+    own_row = F.when(F.col("trade_id").isNull(), F.col("offset"))
+    firsts = precombine(precombine(trades).repartition("symbol", "trade_id", own_row))
+    keyed = firsts.withColumn("_row_key", F.when(F.col("trade_id").isNull(), F.expr("uuid()")))
     return (
         keyed.withWatermark("trade_time", f"{int(delay_ms)} milliseconds")
         .dropDuplicatesWithinWatermark([*KEY, "_row_key"])

@@ -8,6 +8,7 @@ location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -22,7 +23,23 @@ def read_table(
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    table = reader.parquet(table_path(tables_dir, name))
+    if dict(table.dtypes).get("batch_id", "bigint") != "bigint":
+        # a table written per batch has the id in its folders' names, where it is read as an int
+        table = table.withColumn("batch_id", F.col("batch_id").cast("long"))
+    return table
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists; a store that can't be read raises its error."""
+    files, found = _located(spark, path)
+    return files.exists(found)
 
 
 def stream_table(
@@ -34,10 +51,15 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one landed table with a fixed schema.
 
-    The file source only lists the table's own files (``pathGlobFilter``), so
-    other tables in the same folder are never picked up.
+    A table stored as a folder is read from there.  The file source takes
+    folders only, so a table stored as one file is picked out of its folder by
+    name (``pathGlobFilter``).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    files, found = _located(spark, path)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    if files.getFileStatus(found).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
