@@ -4,7 +4,7 @@ their building blocks.
 Defaults: symbol ``KORAUSDT``; metric ``volume``; interval ``5m`` (``1m``
 for the chart refresh, as on the chart page); ``now`` is the newest stored
 window start of the price table, i.e. the moment the dashboard last saw
-data.  The ``*_SQL`` constants state the same results in plain SQL over the
+data.  The files in ``sql/`` state the same results in plain SQL over the
 tables (one view per table name); the tests compare each job with them.
 """
 
@@ -421,3 +421,29 @@ def price_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted direction of each symbol's next one-minute mean price, with
     the model's held-out accuracy."""
     return fit_and_predict(bar_features(stored_metric_bars(spark, tables_dir)))
+
+
+def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored window, the time between its first and last revision.
+
+    The watermark must be at least as long as late trades keep revising
+    windows.  Batches may take longer than their trigger, so the time comes
+    from the commit log; a batch that it lacks leaves a null.
+    """
+    rows = None
+    for table in METRIC_TABLES.values():
+        one = read_table(spark, tables_dir, table.table).select(
+            F.lit(table.tag).alias("metric"), "symbol", "timestamp", "batch_id"
+        )
+        rows = one if rows is None else rows.unionByName(one)
+    windows = rows.distinct().groupBy("metric", "symbol", "timestamp").agg(
+        F.count("batch_id").alias("revisions"), F.min("batch_id").alias("first"), F.max("batch_id").alias("last")
+    )
+    commits = read_table(spark, tables_dir, "batch_commits").groupBy("metric", "batch_id").agg(F.min("committed_at").alias("at"))
+    for end in ("first", "last"):
+        known = commits.select("metric", F.col("batch_id").alias(end), F.col("at").alias(f"{end}_committed_at"))
+        windows = windows.join(known, ["metric", end], "left")
+    lag = F.unix_millis("last_committed_at") - F.unix_millis("first_committed_at")
+    return windows.select(
+        "metric", "symbol", "timestamp", "revisions", "first_committed_at", "last_committed_at", lag.alias("lag_ms")
+    )
