@@ -142,7 +142,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     dictionaries = {}
     for c, own in seen.items():
         other, n, m = seen[1 - c], len(documents[c]), len(documents[1 - c])
-        least = min(5, 1 + n // 20)
+        least = min(5, 2 + n // 20)  # one text alone says nothing about its class
         kept = {k for k, v in own.items() if v >= least and v / n >= CONTRAST * (other[k] + 0.5) / (m + 1)}
         samples = [w for d in documents[c] for w in _windows([k for k in d if k in kept])]
         dictionaries[c] = _train(samples)
