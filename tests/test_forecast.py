@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from tickmetrics.operators.forecast import bar_features
+from tickmetrics.operators.forecast import bar_features, fit_and_predict
 from tickmetrics.plans import dashboard as d
 
 
@@ -30,3 +30,15 @@ def test_label_is_the_next_bar_and_features_use_only_the_past(spark):
     assert [r.label for r in rows] == [1.0, 0.0, 1.0, None]
     assert rows[0].ret1 == 0.0 and abs(rows[1].ret1 - 1 / 11) < 1e-12
     assert abs(rows[2].ret2 - (9.0 - 10.0) / 9.0) < 1e-12
+
+
+def test_nothing_to_learn_from_gives_no_rows(spark):
+    # Made-up series for the test: no bars, then a single one.
+    schema = (
+        "symbol string, timestamp long, rolling_avg_price double, total_trade_volume double, "
+        "price_volatility double, price_range double, vwap double"
+    )
+    for rows in ([], [("X", 0, 10.0, 1.0, 0.5, 1.0, 10.0)]):
+        found = fit_and_predict(bar_features(spark.createDataFrame(rows, schema)))
+        assert found.collect() == []
+        assert found.columns[:4] == ["symbol", "timestamp", "prob_up", "direction"]

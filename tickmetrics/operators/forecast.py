@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 FEATURES = ("ret1", "ret2", "vwap_gap", "rel_volatility", "rel_range", "volume_change", "gap_bars")
 TRAIN_SHARE = 0.8
+PREDICTIONS = (
+    "symbol string, timestamp long, prob_up double, direction string, "
+    "test_accuracy double, baseline_accuracy double, train_rows long, test_rows long"
+)
 
 
 def bar_features(bars: DataFrame) -> DataFrame:
@@ -58,12 +62,16 @@ def bar_features(bars: DataFrame) -> DataFrame:
 
 def fit_and_predict(features: DataFrame) -> DataFrame:
     """Per symbol: newest bar, probability of a rise, direction, and the
-    model's held-out accuracy next to the majority-class baseline."""
+    model's held-out accuracy next to the majority-class baseline.
+
+    No rows when no symbol has two successive bars to learn from.
+    """
     labelled = features.where(F.col("label").isNotNull())
     cut = labelled.approxQuantile("timestamp", [TRAIN_SHARE], 0.001)
-    cut = cut[0] if cut else 0
-    train = labelled.where(F.col("timestamp") <= cut)
-    test = labelled.where(F.col("timestamp") > cut)
+    if not cut:
+        return features.sparkSession.createDataFrame([], PREDICTIONS)
+    train = labelled.where(F.col("timestamp") <= cut[0])
+    test = labelled.where(F.col("timestamp") > cut[0])
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="raw"),

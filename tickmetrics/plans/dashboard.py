@@ -19,6 +19,7 @@ from tickmetrics.model import INTERVALS_MS, METRIC_TABLES, METRICS, SERIES_LIMIT
 from tickmetrics.operators import changes as chg
 from tickmetrics.operators import rollup as ru
 from tickmetrics.operators.forecast import bar_features, fit_and_predict
+from tickmetrics.session import stage
 from tickmetrics.sources.metrics import all_metric_values, latest_revision, metric_values, scan_metric
 from tickmetrics.sources.tables import read_table
 
@@ -419,8 +420,9 @@ def stored_metric_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted direction of each symbol's next one-minute mean price, with
-    the model's held-out accuracy."""
-    return fit_and_predict(bar_features(stored_metric_bars(spark, tables_dir)))
+    the model's held-out accuracy.  Fitting makes several passes over the
+    features, so they are staged once."""
+    return fit_and_predict(stage(bar_features(stored_metric_bars(spark, tables_dir)), "bar_features"))
 
 
 def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
