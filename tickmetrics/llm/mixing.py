@@ -95,11 +95,13 @@ def with_probability(
     top = fitted.agg(F.max(ratio)).first()[0] if exact else 1.0
     cells = fitted.select(*[F.col(k).alias(f"_cell_{k}") for k in by], F.least(ratio / F.lit(top), F.lit(1.0)).alias("_kept_share_"))
     same = F.lit(True)
-    for k, c in by.items():
-        same = same & c.eqNullSafe(F.col(f"_cell_{k}"))
-    joined = documents.join(bounded_broadcast(cells), same, "left")
+    for k in by:
+        same = same & F.col(f"_of_{k}").eqNullSafe(F.col(f"_cell_{k}"))
+    # Null-safe keys are evaluated twice in a join, so texts are searched before it.
+    keyed = documents.select("*", *[c.alias(f"_of_{k}") for k, c in by.items()])
+    joined = keyed.join(bounded_broadcast(cells), same, "left")
     kept = F.coalesce("_kept_share_", F.lit(1.0))
-    return joined.withColumn(name, kept).drop("_kept_share_", *[f"_cell_{k}" for k in by])
+    return joined.withColumn(name, kept).drop("_kept_share_", *[f"{p}_{k}" for p in ("_of", "_cell") for k in by])
 
 
 def drawn(probability: Column | str, *identity: str, seed: int = 17) -> Column:
