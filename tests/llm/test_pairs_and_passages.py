@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from tickmetrics.llm import backoff, decontaminate, recompress, simhash
 from tickmetrics.llm.components import connected_components
@@ -142,26 +141,40 @@ def test_repeated_passages(documents, texts, odd_documents, no_documents):
     assert recompress.remove_repeats(no_documents).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [4, 1 << 10])
-def test_backoff_scores(documents, texts, no_documents, frequent):
-    split = {i: (t or "").encode().lower().translate(None, backoff._PUNCTUATION).split() for i, t in texts.items()}
-    single = Counter(w for s in split.values() for w in s)
-    pairs = {i: Counter(zip([None, *s], s)) for i, s in split.items()}
-    everywhere, total = sum(pairs.values(), Counter()), sum(single.values())
-    for r in backoff.score_documents(documents, frequent=frequent).collect():
-        logs = 0.0
-        for (u, v), n in pairs[r.doc_id].items():
-            others = everywhere[u, v] - n
-            seen = others / (single[u] if u else total)
-            logs += n * math.log10(seen if others else 0.4 * single[v] / total)
-        size = len(split[r.doc_id])
-        assert r.n_words == size
-        assert r.score == (pytest.approx(logs / size) if size else None)
+def slow_backoff(texts, longest):
+    """``n_words, score`` by text."""
+    split = {i: [None, *(t or "").encode().lower().translate(None, backoff._PUNCTUATION).split()] for i, t in texts.items()}
+    count = lambda w: Counter(tuple(w[k - n + 1 : k + 1]) for n in range(1, longest + 1) for k in range(max(1, n - 1), len(w)))
+    own = {i: count(w) for i, w in split.items()}
+    everywhere = Counter()
+    for c in own.values():
+        everywhere.update(c)
+    everywhere[(None,)] = total = sum(len(w) - 1 for w in split.values())
+
+    def chance(i, wording):
+        if len(wording) == 1:
+            return everywhere[wording] / total
+        others = everywhere[wording] - own[i][wording]
+        return others / everywhere[wording[:-1]] if others else 0.4 * chance(i, wording[1:])
+
+    out = {}
+    for i, w in split.items():
+        logs = [math.log10(chance(i, tuple(w[max(0, k - longest + 1) : k + 1]))) for k in range(1, len(w))]
+        out[i] = (len(logs), pytest.approx(sum(logs) / len(logs)) if logs else None)
+    return out
+
+
+@pytest.mark.parametrize("chunk_words", [300, 500_000])
+def test_backoff_scores(documents, texts, odd_documents, no_documents, monkeypatch, chunk_words):
+    monkeypatch.setattr(backoff, "CHUNK_WORDS", chunk_words)
+    found = backoff.score_documents(documents).collect()
+    assert {r.doc_id: (r.n_words, r.score) for r in found} == slow_backoff(texts, backoff.LONGEST)
+    assert backoff.score_documents(odd_documents).count() == odd_documents.count()
     assert backoff.score_documents(no_documents).count() == 0
 
 
-def test_rare_words_share_one_number(documents):
-    keyed = documents.select(F.xxhash64("text").alias("key"), "text")
-    whole, small = backoff.count_words(keyed), backoff.count_words(keyed, 10)
-    assert len(small.words) == 10 and small.rare_words == len(whole.words) - 10
-    assert small.counts.sum() == whole.counts.sum()
+def test_rare_words_have_counts_of_their_own(spark):
+    many = " ".join(f"common{i} common{i}" for i in range(70_000))
+    texts = {1: many, 2: "rare1 rare2 rare3", 3: "rare4 rare5 rare6", 4: "rare1 rare2 rare7"}
+    found = backoff.score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_words, r.score) for r in found} == slow_backoff(texts, backoff.LONGEST)

@@ -1,18 +1,17 @@
 """Language-model scores of documents by stupid backoff over corpus counts.
 
-Every word is scored by how often it follows the word before it in the rest of
-the corpus, or, where that pair occurs nowhere else, by ``BACKOFF`` times its
-own frequency.  A document's score is the mean base-10 logarithm over its
-words; the less usual its wording, the lower.
-
-Counts cover all documents.  Words get numbers by frequency: the most frequent
-``VOCABULARY`` have their own, all others share one and split its probability
-evenly.  A pair of words is then one 64-bit key.  All texts' pairs are
-partitioned by key, where each meets its count in the corpus, so that one
-shuffle serves both; the logarithms are then summed per text.  Pairs of
-two of the ``FREQUENT`` most frequent words would crowd into few partitions:
-there are few of them, so every task gets their counts and scores them itself.
-No other pair is more common than the word after those.
+Every word is scored by how often it follows the words before it in the rest
+of the corpus.  Where that wording occurs nowhere else, the first of the words
+before is left out, at ``BACKOFF`` times the chance, down to the word's own
+frequency.  A document's score is the mean base-10 logarithm over its words;
+the less usual its wording, the lower.
+
+Counts cover all documents, all words and all wordings of up to ``LONGEST``
+words, each by a 64-bit hash.  Texts are kept in chunks.  A chunk sends its
+different hashes with their counts to the ranges of hashes they fall in, where
+all chunks' counts are summed, and gets back the sums in the order of its own
+hashes.  A common wording is thus sent once per chunk, not once per text, and
+no task or machine holds more than a range of the counts.
 
 Words are compared in lower case (A-Z) without ASCII punctuation.  Texts
 without words, and nulls, have no score.
@@ -21,181 +20,177 @@ without words, and nulls, have no score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tickmetrics.session import stage
 
-VOCABULARY = 1 << 16
-FREQUENT = 1 << 10
+LONGEST = 2
 BACKOFF = 0.4
-RARE, START = 0, 1  # numbers of all rarer words, and of what precedes the first word
 CHUNK_WORDS = 500_000
+RANGE_HASHES = 1 << 21  # at most about so many hashes of all chunks meet in one range
+LEAST_RANGE_BITS = 9
 
+_START = np.uint64(0xD6E8FEB86659FD93)  # stands before a text's first word
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]):
-    """Per chunk of texts: their keys, numbers of words, and all words' hashes."""
-    keys, sizes, hashes = [], [], []
+def _pack(values: np.ndarray) -> bytes:
+    """Compresses whole numbers, all their lowest bytes first."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for key, text in zip(batch["key"].to_pylist(), batch["text"].to_pylist()):
-            words = (text or "").encode().lower().translate(None, _PUNCTUATION).split()
-            if words:
-                keys.append(key)
+        for i in range(batch.num_rows):
+            yield {name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns)}
+
+
+def chunks_of(documents: DataFrame) -> DataFrame:
+    """``chunk, ids, sizes, n, vocabulary, words``: the texts' words as places in
+    the chunk's vocabulary of hashes, the most frequent first."""
+    kind = documents.schema["doc_id"].dataType
+    schema = pa.schema(
+        [("ids", pa.list_(to_arrow_type(kind))), ("sizes", pa.binary()), ("n", pa.int64())]
+        + [("vocabulary", pa.binary()), ("words", pa.binary())]
+    )
+
+    def chunk(ids: list, sizes: list[int], hashes: list[int]) -> pa.RecordBatch:
+        words, at, counts = np.unique(np.array(hashes, np.uint64), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        row = {"ids": ids, "sizes": _pack(np.array(sizes)), "n": len(hashes)}
+        return pa.RecordBatch.from_pylist([row | {"vocabulary": _pack(words[order]), "words": _pack(place[at])}], schema)
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes, hashes = [], [], []
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                words = (text or "").encode().lower().translate(None, _PUNCTUATION).split()
+                ids.append(doc_id)
                 sizes.append(len(words))
                 hashes.extend(map(xxhash.xxh64_intdigest, words))
-            if len(hashes) >= CHUNK_WORDS:
-                yield np.array(keys), np.array(sizes), np.array(hashes, np.uint64).view(np.int64)
-                keys, sizes, hashes = [], [], []
-    if keys:
-        yield np.array(keys), np.array(sizes), np.array(hashes, np.uint64).view(np.int64)
-
-
-def _batch(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, hashes in _chunks(batches):
-        words, counts = np.unique(hashes, return_counts=True)
-        yield _batch(word=words, n=counts.astype(np.int64))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """``words``: sorted hashes; ``numbers``: their numbers; ``counts`` by number;
-    ``rare_words``: how many different words share the number ``RARE``;
-    ``frequent``: pairs of two numbers below this are counted apart."""
-
-    words: np.ndarray
-    numbers: np.ndarray
-    counts: np.ndarray
-    rare_words: int
-    frequent: int = FREQUENT
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(hashes), RARE)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.numbers[at], RARE)
-
-
-def count_words(texts: DataFrame, size: int = VOCABULARY, frequent: int = FREQUENT) -> Vocabulary:
-    """Counts all words of ``key, text``; only the ``size`` most frequent reach the driver."""
-    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = stage(counts, "backoff-words")
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    numbers = np.arange(len(top)) + START + 1
-    known = np.concatenate([[(total[0] or 0) - int(top["n"].sum()), 0], top["n"].to_numpy(np.int64)])
-    order = np.argsort(top["word"].to_numpy(np.int64))
-    return Vocabulary(top["word"].to_numpy(np.int64)[order], numbers[order], known, total[1] - len(top), frequent)
-
-
-@dataclass(frozen=True)
-class Scorer:
-    """Logarithms of the chances of word pairs ``(before << 32) | word``."""
-
-    vocabulary: Vocabulary
-
-    def __call__(self, pair: np.ndarray, n: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
-        """``n`` times the logarithm for pairs that occur ``n`` times in a text
-        and ``everywhere`` times in the corpus."""
-        counts = np.maximum(self.vocabulary.counts, 1).astype(float)
-        total = max(int(self.vocabulary.counts.sum()), 1)
-        before, word, elsewhere = pair >> 32, pair & 0xFFFFFFFF, everywhere - n
-        context = np.where(before == START, total, counts[before])
-        chance = np.where(elsewhere > 0, elsewhere / context, BACKOFF * counts[word] / total)
-        return n * np.log10(np.where(word == RARE, chance / max(self.vocabulary.rare_words, 1), chance))
-
-
-def _pairs(sizes: np.ndarray, hashes: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's pair with the word before it, and whether both are frequent."""
-    numbers = vocabulary.number(hashes).astype(np.int64)
-    before = np.concatenate([[START], numbers[:-1]])
-    before[np.cumsum(sizes) - sizes] = START
-    return (before << 32) | numbers, (before < vocabulary.frequent) & (numbers < vocabulary.frequent)
-
-
-def frequent_pairs(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Counts of all pairs of frequent words, by ``before * frequent + word``."""
-    wide = vocabulary.frequent
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(wide * wide, np.int64)
-        for _, sizes, hashes in _chunks(batches):
-            pair, frequent = _pairs(sizes, hashes, vocabulary)
-            pair = pair[frequent]
-            total += np.bincount((pair >> 32) * wide + (pair & 0xFFFFFFFF), minlength=len(total))
-        at = np.flatnonzero(total)
-        yield _batch(at=at, n=total[at])
-
-    counts = texts.mapInArrow(counted, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(wide * wide, np.int64)
-    table[counts["at"]] = counts["n"]
-    return table
-
-
-def text_pairs(texts: DataFrame, vocabulary: Vocabulary, frequent_counts: np.ndarray) -> DataFrame:
-    """``key, pair, n, log``: how often each pair occurs in a text.
-
-    The pairs of frequent words are summed up in one row per text, with their
-    ``log`` and a negative ``pair`` of its own.
-    """
-    score = Scorer(vocabulary)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, sizes, hashes in _chunks(batches):
-            pair, _ = _pairs(sizes, hashes, vocabulary)
-            text = np.repeat(np.arange(len(keys)), sizes)
-            order = np.lexsort((pair, text))
-            text, pair = text[order], pair[order]
-            new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])))
-            count = np.diff(np.append(new, len(pair)))
-            text, pair = text[new], pair[new]
-            before, word = pair >> 32, pair & 0xFFFFFFFF
-            known = (before < vocabulary.frequent) & (word < vocabulary.frequent)
-            everywhere = frequent_counts[before[known] * vocabulary.frequent + word[known]]
-            logs = np.bincount(text[known], score(pair[known], count[known], everywhere), len(keys)).astype(float)
-            words = np.bincount(text[known], count[known], len(keys)).astype(np.int32)
-            yield _batch(key=keys, pair=keys | np.int64(-(1 << 63)), n=words, log=logs)
-            rest = ~known
+                if len(hashes) + len(ids) >= CHUNK_WORDS:
+                    yield chunk(ids, sizes, hashes)
+                    ids, sizes, hashes = [], [], []
+        if ids:
+            yield chunk(ids, sizes, hashes)
+
+    found = documents.select("doc_id", "text").mapInArrow(
+        chunks, f"ids array<{kind.simpleString()}>, sizes binary, n long, vocabulary binary, words binary"
+    )
+    return found.withColumn("chunk", F.monotonically_increasing_id())
+
+
+def _wordings(row: dict, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of a chunk: its texts' sizes, each word's place in its text, and by length
+    the hashes of the wordings that end at each word."""
+    sizes = _unpack(row["sizes"]).astype(np.int64)
+    words = _unpack(row["vocabulary"])[_unpack(row["words"]).astype(np.int64)]
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out = [words]
+    for n in range(2, longest + 1):
+        before = np.roll(out[-1], 1)
+        before[place == 0] = _START + np.uint64(n)
+        out.append(before * _STEP + words)
+    return sizes, place, np.stack(out)
+
+
+def count_wordings(chunks: DataFrame, longest: int, range_bits: int) -> DataFrame:
+    """``chunk, range, totals``: the corpus counts of each chunk's different
+    wordings, in the order of their hashes."""
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            hashes, counts = np.unique(_wordings(row, longest)[2], return_counts=True)
+            ranges, first = np.unique(hashes >> np.uint64(64 - range_bits), return_index=True)
+            bounds = [*first.tolist(), len(hashes)]
+            steps = np.diff(hashes, prepend=np.uint64(0))
+            steps[first] = hashes[first]
+            parts = [slice(a, b) for a, b in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_pydict({
+                "range": pa.array(ranges.astype(np.int64)),
+                "chunk": pa.array([row["chunk"]] * len(parts), pa.int64()),
+                "steps": pa.array([_pack(steps[p]) for p in parts], pa.binary()),
+                "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary()),
+            })
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in groupby(_rows(batches), itemgetter("range")):
+            rows = [(r["chunk"], np.cumsum(_unpack(r["steps"]), dtype=np.uint64), _unpack(r["counts"])) for r in rows]
+            _, at = np.unique(np.concatenate([r[1] for r in rows]), return_inverse=True)
+            totals = np.bincount(at, np.concatenate([r[2] for r in rows])).astype(np.int64)[at]
+            parts = np.split(totals, np.cumsum([len(r[1]) for r in rows])[:-1])
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array([r[0] for r in rows], pa.int64()),
+                "range": pa.array([number] * len(rows), pa.int64()),
+                "totals": pa.array([_pack(p) for p in parts], pa.binary()),
+            })
+
+    counts = chunks.select("chunk", "sizes", "vocabulary", "words").mapInArrow(
+        sent, "range long, chunk long, steps binary, counts binary"
+    )
+    return counts.repartition("range").sortWithinPartitions("range").mapInArrow(summed, "chunk long, range long, totals binary")
+
+
+def _elsewhere(wording: np.ndarray, everywhere: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each word's wording occurs outside its text."""
+    out, more = np.zeros(len(wording), np.int64), everywhere > 1
+    key = text[more] * (int(wording.max(initial=0)) + 1) + wording[more]
+    _, at, own = np.unique(key, return_inverse=True, return_counts=True)
+    out[more] = everywhere[more] - own[at]
+    return out
+
+
+def _scores(row: dict, totals: np.ndarray, n_words: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and scores of a chunk's texts."""
+    sizes, place, hashes = _wordings(row, longest)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    wording = np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)
+    everywhere = totals[wording]
+    chance = everywhere[0] / n_words
+    for n in range(2, longest + 1):
+        elsewhere = _elsewhere(wording[n - 1], everywhere[n - 1], text)
+        context = np.where(place == 0, n_words, np.roll(everywhere[n - 2], 1))
+        longer = np.where(elsewhere > 0, elsewhere / context, BACKOFF * chance)
+        chance = np.where(place >= n - 2, longer, chance)  # nothing stands before the start
+    return sizes, np.bincount(text, np.log10(chance), len(sizes)) / np.maximum(sizes, 1)
+
+
+def score_documents(documents: DataFrame, longest: int = LONGEST) -> DataFrame:
+    """``doc_id, n_words, score`` for every row of ``documents``."""
+    kind = documents.schema["doc_id"].dataType
+    chunks = stage(chunks_of(documents), "backoff-chunks")
+    n_words = chunks.agg(F.sum("n")).first()[0] or 0
+    range_bits = max(LEAST_RANGE_BITS, (n_words * longest // RANGE_HASHES).bit_length())
+    totals = count_wordings(chunks, longest, range_bits)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(_rows(batches), itemgetter("chunk")):
+            row = next(rows)  # the chunk itself, before its totals
+            counts = [_unpack(r["totals"]).astype(np.int64) for r in rows]
+            sizes, scores = _scores(row, np.concatenate([np.zeros(0, np.int64), *counts]), n_words, longest)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[text[rest]]), pa.array(pair[rest]), pa.array(count[rest].astype(np.int32))]
-                + [pa.nulls(int(rest.sum()), pa.float64())],
-                ["key", "pair", "n", "log"],
+                [pa.array(row["ids"], to_arrow_type(kind)), pa.array(sizes), pa.array(scores, mask=sizes == 0)],
+                ["doc_id", "n_words", "score"],
             )
 
-    return texts.mapInArrow(pairs, "key long, pair long, n int, log double")
-
-
-def score_documents(documents: DataFrame, size: int = VOCABULARY, frequent: int = FREQUENT) -> DataFrame:
-    """``doc_id, n_words, score`` for every row of ``documents``."""
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("key"))
-    texts = documents.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
-    vocabulary = count_words(texts, size, frequent)
-    score = Scorer(vocabulary)
-
-    def logs(pair: pd.Series, n: pd.Series, everywhere: pd.Series, log: pd.Series) -> pd.Series:
-        rest = log.isna().to_numpy()
-        out = log.to_numpy(np.float64, copy=True)
-        out[rest] = score(*(x.to_numpy(np.int64)[rest] for x in (pair, n, everywhere)))
-        return pd.Series(out)
-
-    pairs = text_pairs(texts, vocabulary, frequent_pairs(texts, vocabulary))
-    counted = pairs.withColumn("everywhere", F.sum("n").over(Window.partitionBy("pair")))
-    scored = counted.select("key", "n", F.pandas_udf(logs, "double")("pair", "n", "everywhere", "log").alias("log"))
-    # copies of a text add to both sums alike
-    sums = scored.groupBy("key").agg(F.sum("log").alias("log"), F.sum("n").alias("n"))
-    copies = keyed.groupBy("key").agg(F.count("*").alias("copies"))
-    means = sums.join(copies, "key").select(
-        "key", (F.col("n") / F.col("copies")).cast("long").alias("n_words"), (F.col("log") / F.col("n")).alias("score")
-    )
-    return keyed.join(means, "key", "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
+    both = chunks.drop("n").withColumn("range", F.lit(-1).cast("long")).unionByName(totals, allowMissingColumns=True)
+    dealt = both.repartition("chunk").sortWithinPartitions("chunk", "range")
+    return dealt.mapInArrow(scored, f"doc_id {kind.simpleString()}, n_words long, score double")
