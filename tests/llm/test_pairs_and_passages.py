@@ -168,7 +168,7 @@ def slow_backoff(texts, longest):
 def test_backoff_scores(documents, texts, odd_documents, no_documents, monkeypatch, chunk_words):
     monkeypatch.setattr(backoff, "CHUNK_WORDS", chunk_words)
     found = backoff.score_documents(documents).collect()
-    assert {r.doc_id: (r.n_words, r.score) for r in found} == slow_backoff(texts, backoff.LONGEST)
+    assert {r.doc_id: (r.n_words, r.score) for r in found} == slow_backoff(texts, 3)
     assert backoff.score_documents(odd_documents).count() == odd_documents.count()
     assert backoff.score_documents(no_documents).count() == 0
 
@@ -177,4 +177,11 @@ def test_rare_words_have_counts_of_their_own(spark):
     many = " ".join(f"common{i} common{i}" for i in range(70_000))
     texts = {1: many, 2: "rare1 rare2 rare3", 3: "rare4 rare5 rare6", 4: "rare1 rare2 rare7"}
     found = backoff.score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_words, r.score) for r in found} == slow_backoff(texts, backoff.LONGEST)
+    assert {r.doc_id: (r.n_words, r.score) for r in found} == slow_backoff(texts, 3)
+
+
+def test_unusual_wording_of_usual_pairs_scores_lower(spark):
+    rows = [(i, "one two three") for i in range(4)] + [(i, "four two five") for i in range(4, 8)] + [(8, "one two five")]
+    found = backoff.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    scores = {r.doc_id: r.score for r in found}
+    assert scores[8] < min(scores[i] for i in range(8))

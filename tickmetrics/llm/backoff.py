@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tickmetrics.session import stage
 
-LONGEST = 2
+LONGEST = 3
 BACKOFF = 0.4
 CHUNK_WORDS = 500_000
 RANGE_HASHES = 1 << 21  # at most about so many hashes of all chunks meet in one range
