@@ -152,6 +152,20 @@ def test_mix_meets_its_targets(spark):
             assert kept[v] / sum(kept.values()) == pytest.approx(goal[v] / sum(goal.values()), abs=1e-4)
 
 
+def test_a_stray_source_does_not_thin_the_mix(spark):
+    rows = [(f"s{i}", lang, 10_000_000 if i else 100_000_000) for i in range(20) for lang in "xy"]
+
+    def kept(rows):
+        docs = spark.createDataFrame(rows, "source string, lang string, size long")
+        by = {"source": docs["source"], "lang": docs["lang"]}
+        cells = mixing.cells_of(docs, by, F.col("size"))
+        mixed = mixing.with_probability(docs, by, mixing.fit_tempered(cells, by, 0.9)).collect()
+        assert len(mixed) == len(rows)
+        return sum(r["size"] * r.probability for r in mixed) / sum(r["size"] for r in mixed)
+
+    assert kept([*rows, ("stray", "x", 50)]) == pytest.approx(kept(rows), rel=0.02)
+
+
 def test_mix_keeps_columns_and_odd_rows(odd_documents, no_documents):
     drawn = queries.drawn_documents(odd_documents)
     assert drawn.columns == odd_documents.columns and 0 < drawn.count() <= odd_documents.count()

@@ -8,12 +8,17 @@ weight over its natural weight, scaled so that the largest is 1: the kept
 tokens follow the targets and no document is repeated.
 
 A null is a value like any other.  A value without a target keeps its natural
-share; targets are scaled to sum to 1.  Everything runs as DataFrame
+share; targets are scaled to sum to 1.  Where targets are tempered shares, a
+value with next to no tokens would be raised far more than all others, and one
+stray document would thin the whole corpus: such values are fitted together.
+Everything runs as DataFrame
 operations; only one row per cell takes part in the fitting.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +28,7 @@ from tickmetrics.session import stage
 TOLERANCE = 1e-6
 ROUNDS_PER_STEP = 3  # fitted in one plan before the cells are written and tested
 MAX_STEPS = 20
+POOLED_SHARE = 1e-3  # of all tokens: the smallest values up to it are fitted as one
 
 
 def n_tokens(text: Column | str) -> Column:
@@ -78,6 +84,45 @@ def fit_weights(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return fitted.select(*cells.columns, "fitted")
 
 
+def pooled(cells: DataFrame, column: str) -> DataFrame:
+    """``cells`` with ``_pool_<column>``: the value, or one mark for the smallest ones.
+
+    The smallest values are pooled as long as they have less than ``POOLED_SHARE``
+    together, and the next larger one joins them, so that the pool is no smaller
+    than the values left.  Sizes are compared by powers of two.
+    """
+    power = lambda share: F.floor(F.log2(share))
+    sizes = (
+        cells.groupBy(F.col(column).alias("value"))
+        .agg(F.sum("natural").alias("share"))
+        .groupBy(power("share").alias("power"))
+        .agg(F.sum("share").alias("share"), F.min(F.struct("share", "value")).alias("least"))
+        .orderBy("power")
+        .collect()
+    )
+    total, small = 0.0, F.lit(False)
+    for size in sizes:
+        if total + size["share"] >= POOLED_SHARE:
+            if total:
+                share = F.sum("natural").over(Window.partitionBy(column))
+                small = (power(share) < size["power"]) | F.col(column).eqNullSafe(F.lit(size["least"]["value"]))
+            break
+        total += size["share"]
+    marked = cells.withColumn("_small_", small)
+    value = F.when(~F.col("_small_"), F.col(column)).alias("value")
+    return marked.withColumn(f"_pool_{column}", F.struct("_small_", value)).drop("_small_")
+
+
+def fit_tempered(cells: DataFrame, columns: Iterable[str], power: float) -> DataFrame:
+    """``cells`` with ``fitted``, raked to each column's tempered shares."""
+    given = cells.columns
+    for column in columns:
+        cells = pooled(cells, column)
+    cells = stage(cells, "mixing-pools")
+    pools = [f"_pool_{c}" for c in columns]
+    return fit_weights(cells, {c: tempered_targets(cells, c, power) for c in pools}).select(*given, "fitted")
+
+
 def with_probability(
     documents: DataFrame, by: dict[str, Column], fitted: DataFrame, name: str = "probability", exact: bool = True
 ) -> DataFrame:

@@ -111,7 +111,7 @@ def mixed_documents(documents: DataFrame, power: float = MIX_POWER, exact: bool
     source, language and topic to their tempered shares."""
     by = {"source": documents["source"], "lang": documents["lang"], "topic": topic(documents["text"])}
     cells = mixing.cells_of(documents, by, mixing.n_tokens("text"))
-    fitted = mixing.fit_weights(cells, {c: mixing.tempered_targets(cells, c, power) for c in by})
+    fitted = mixing.fit_tempered(cells, by, power)
     rows = mixing.with_probability(documents, by, fitted, "_probability_", exact)
     return rows.withColumn("_drawn_", mixing.drawn("_probability_", "doc_id", "text"))
 
