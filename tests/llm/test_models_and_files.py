@@ -106,6 +106,12 @@ def test_containment_of_a_part_and_of_a_union(texts):
     assert (fingerprints.from_text(fingerprints.to_text(whole)) == whole).all()
 
 
+def test_short_texts_in_a_long_one(texts):
+    whole = fingerprints.sketch(texts[33])
+    parts = [fingerprints.sketch(texts[33][at : at + 100]) for at in range(0, 50_000, 250)]
+    assert all(fingerprints.containment(part, whole) == 1 for part in parts)
+
+
 PAGES = "page_id long, url string, html string, digest string"
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 SHINGLE_CHARS = 16
-FRACTION = 1 / 64
+FRACTION = 1 / 8
 FLOOR = 48
 RANGE = 1 << 40  # hashes have five bytes
 
