@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from tickmetrics.llm import (
     backoff,
+    collocations,
     decontaminate,
     fingerprints,
     language,
     mixing,
     recompress,
+    secrets,
     simhash,
     tokens,
     toxicity,
@@ -29,8 +31,7 @@ from tickmetrics.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-
-
+BASIC_SECRETS = ("assign", "access", "hex")
 MIX_POWER = 0.9  # natural shares are raised to this power to give the target shares
 
 
@@ -168,3 +169,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How usual every document's wording is within the corpus."""
     return backoff.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), top=2_000)
+
+
+def secret_findings(spark: SparkSession, tables_dir: str, ledger: str | None = None) -> DataFrame:
+    """Every document's secrets: how many of the basic kinds, and the places of all.
+
+    ``ledger`` is the folder that scans share; a new one searches everything.
+    """
+    ledger = ledger or new_run_dir(spark, "secret-ledger")
+    versions = secrets.scan(read_table(spark, tables_dir, "documents"), ledger)
+    found = secrets.with_secrets(versions, ledger)
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    basic = F.filter("secrets", lambda s: s["kind"].isin(*BASIC_SECRETS))
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in BASIC_SECRETS]
+    digest = F.sha2(F.array_join(F.transform(basic, place), ",").cast("binary"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), F.array_join(F.transform("secrets", place), ",").alias("spans"))
