@@ -37,7 +37,7 @@ LEAST = 30  # occurrences of a phrase worth scoring
 LONGEST = 4
 COVERED_PERCENT = 80  # a phrase that a longer one accounts for to this share is dropped
 SCALE = 2_000_000  # scores lie between 0 and half of this, twice that for repeated words
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 6_000_000  # the fewer chunks, the fewer repeated phrases are exchanged; takes about 250 MB
 TILE = 1 << 10  # ids per side of a tile
 DENSE_PAIRS = 1 << 16  # pairs from which a tile is counted by direct addressing
 
@@ -110,20 +110,25 @@ def count_words(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, _WORDS)
 
 
-def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different pairs of ids (small numbers, frequent ones first) and how often each occurs."""
-    side = int(max(left.max(initial=0), right.max(initial=0))) // TILE + 1
-    tile = left // TILE * side + right // TILE
-    found = []
-    for dense in np.flatnonzero(np.bincount(tile) >= DENSE_PAIRS):
+def count_pairs(code: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different pairs of ids and how often each occurs, sorted.
+
+    ``code`` is ``left * n_ids + right``, frequent ids being the smaller ones.
+    """
+    side = -(-n_ids // TILE)
+    tile = (code // n_ids // TILE * side + code % n_ids // TILE).astype(np.int32 if side < 1 << 15 else np.int64)
+    found, sizes = [], np.unique(tile, return_counts=True)
+    for dense in sizes[0][sizes[1] >= DENSE_PAIRS]:
+        top, left = dense // side * TILE, dense % side * TILE
         within = tile == dense
-        cells = np.bincount(left[within] % TILE * TILE + right[within] % TILE)
+        cells = np.bincount((code[within] // n_ids - top) * TILE + code[within] % n_ids - left)
         used = np.flatnonzero(cells)
-        found.append((dense // side * TILE + used // TILE, dense % side * TILE + used % TILE, cells[used]))
-        left, right, tile = left[~within], right[~within], tile[~within]
-    pairs, n = np.unique(left * (side * TILE) + right, return_counts=True)
-    found.append((pairs // (side * TILE), pairs % (side * TILE), n))
-    return tuple(np.concatenate(column) for column in zip(*found))
+        found.append(((top + used // TILE) * n_ids + left + used % TILE, cells[used]))
+        code, tile = code[~within], tile[~within]
+    found.append(np.unique(code, return_counts=True))
+    pairs, n = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(pairs)
+    return pairs[order], n[order]
 
 
 def count_neighbours(chunks: DataFrame) -> DataFrame:
@@ -138,16 +143,15 @@ def count_neighbours(chunks: DataFrame) -> DataFrame:
                 given = batch["ids"][i].values
                 at, ids = (given.field(k).to_numpy(zero_copy_only=False) for k in range(2))
                 order = np.argsort(ids)
-                rank = np.full(int(max(places.max(initial=-1), at.max(initial=-1))) + 2, -1, np.int64)
+                rank = np.full(int(max(places.max(initial=-1), at.max(initial=-1))) + 2, -1, np.int32)
                 rank[at[order]] = np.arange(len(at))  # small numbers in the order of the ids; the last place stays -1
                 seen = rank[places]
-                both = np.flatnonzero((seen[:-1] >= 0) & (seen[1:] >= 0))
-                left, right, n = count_pairs(seen[both], seen[both + 1])
-                code = left * (len(at) + 1) + right
-                sorting = np.argsort(code)
-                out = np.full(len(places), -1, np.int64)
-                out[both] = sorting[np.searchsorted(code[sorting], seen[both] * (len(at) + 1) + seen[both + 1])]
-                columns = {"left": ids[order][left], "right": ids[order][right], "n": n}
+                both = (seen[:-1] >= 0) & (seen[1:] >= 0)
+                code = seen[:-1][both].astype(np.int64) * len(at) + seen[1:][both]
+                pairs, n = count_pairs(code, len(at))
+                out = np.full(len(places), -1, np.int32)
+                out[:-1][both] = np.searchsorted(pairs, code)
+                columns = {"left": ids[order][pairs // len(at)], "right": ids[order][pairs % len(at)], "n": n}
                 yield from _rows_of(schema, batch["chunk"][i].as_py(), out, columns)
 
     return chunks.select("chunk", "places", "ids").mapInArrow(counted, _PAIRS)
