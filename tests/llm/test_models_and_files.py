@@ -176,3 +176,9 @@ def test_mix_keeps_columns_and_odd_rows(odd_documents, no_documents):
     drawn = queries.drawn_documents(odd_documents)
     assert drawn.columns == odd_documents.columns and 0 < drawn.count() <= odd_documents.count()
     assert queries.drawn_documents(no_documents).count() == 0
+
+
+def test_words_encoded_apart_equal_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
+    given = ["don't it's ('s) 'start x's,'t A'B \u00df \u0130 K a\u0301b \u00c9, foo_bar x2y -- a...b", "", None, "Plain, plain... PLAIN!? (x)"]
+    assert tokens.encode(given * 2, path, True) == tokens.encode(given * 2, path, False)

@@ -16,6 +16,8 @@ doc_id come first.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CACHE_WORDS = 1_000_000  # encoded words kept per Python process, about 200 bytes each
+CACHE_BYTES = 64 << 20  # encoded words kept per Python process
+ENTRY_BYTES = 180  # what a word takes besides its own bytes and ids
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
@@ -45,20 +48,57 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-@lru_cache(maxsize=2)
-def _word_ids(path: str) -> dict[bytes, bytes]:
-    """Encoded words of one tokenizer, filled as texts need them."""
-    return {}
+class _Words:
+    """Ids of single words of one tokenizer, learned as texts need them.
 
+    Most new words are letters, with or without marks behind them.  The
+    tokenizer's model takes those directly, without the normalising and
+    splitting that such words pass unchanged but for their case; a trial at
+    the start tells whether this tokenizer is of that kind.
+    """
 
-def _learn(path: str, words: list[bytes], batch: int = 2_000) -> None:
-    known = _word_ids(path)
-    for i in range(0, len(words), batch):
-        part = words[i : i + batch]
-        found = _tokenizer(path).encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-        cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * 4
-        raw = np.array(found.ids, "<i4").tobytes()
-        known.update((w, raw[a:b]) for w, a, b in zip(part, cuts.tolist(), cuts[1:].tolist()))
+    SIMPLE = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
+    TRIAL = "Plain wordings,** of LETTERS; (and marks)! x"
+
+    def __init__(self, path: str):
+        self.tokenizer, self.model = _tokenizer(path), _tokenizer(path).model
+        self.ids, self.size, self.simple = {}, 0, True
+        trial = self.encode([self.TRIAL])
+        self.simple = trial == [np.array(self.tokenizer.encode(self.TRIAL, add_special_tokens=False).ids, "<i4").tobytes()]
+        self.ids, self.size = {}, 0
+
+    def _letters(self, word: bytes) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word.lower().decode())]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _other(self, words: list[bytes], batch: int = 2_000) -> None:
+        for i in range(0, len(words), batch):
+            part = words[i : i + batch]
+            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
+            cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * 4
+            raw = np.array(found.ids, "<i4").tobytes()
+            self.ids.update((w, raw[a:b]) for w, a, b in zip(part, cuts.tolist(), cuts[1:].tolist()))
+
+    def _learn(self, words: set[bytes]) -> None:
+        simple = [m.groups() for w in words if (m := self.SIMPLE.fullmatch(w))] if self.simple else []
+        known = {a + b for a, b in simple}
+        marks = {b for _, b in simple if b}
+        self._other(sorted((words | marks) - known - self.ids.keys()))
+        for letters, after in simple:
+            self.ids[letters + after] = self._letters(letters) + (self.ids[after] if after else b"")
+        self.size += sum(len(w) + len(self.ids[w]) + ENTRY_BYTES for w in words | marks)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        if self.size > CACHE_BYTES:
+            self.ids, self.size = {}, 0
+        split = [(t or "").encode().split() for t in texts]
+        new = set().union(*split) - self.ids.keys()
+        if new:
+            self._learn(new)
+        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+
+
+_words = lru_cache(maxsize=1)(_Words)
 
 
 def encode(texts: list[str | None], path: str, by_word: bool) -> list[bytes]:
@@ -67,15 +107,10 @@ def encode(texts: list[str | None], path: str, by_word: bool) -> list[bytes]:
     ``by_word`` encodes every different word once and joins the results.  It
     equals encoding whole texts where the tokenizer drops white space.
     """
-    if not by_word:
-        found = _tokenizer(path).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<i4").tobytes() for e in found]
-    known = _word_ids(path)
-    if len(known) > CACHE_WORDS:
-        known.clear()
-    split = [(t or "").encode().split() for t in texts]
-    _learn(path, list({w for words in split for w in words if w not in known}))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    if by_word:
+        return _words(path).encode(texts)
+    found = _tokenizer(path).encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+    return [np.array(e.ids, "<i4").tobytes() for e in found]
 
 
 def write_tokens(
