@@ -1,70 +1,93 @@
-"""First-seen filter: never passes a repeat, few false positives, restarts."""
+"""The growing filter of seen trades: no repeat passes, few new trades are lost, runs can fail."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickmetrics.operators import bloom
 from tickmetrics.plans import trades as t
+from tickmetrics.sources import landing
 
 
 def _truth(spark, tables_dir):
-    keyed = t._keyed_trades(spark, tables_dir)
     w = Window.partitionBy("symbol", "trade_id").orderBy("timestamp", "offset", "topic", "partition")
-    return keyed.withColumn("first", F.row_number().over(w) == 1)
+    return t._keyed_trades(spark, tables_dir).withColumn("first", F.row_number().over(w) == 1)
 
 
-def test_repeats_never_pass_and_false_positives_are_rare(spark, odd):
-    probed = t.bloom_new_trades(spark, odd)
-    truth = _truth(spark, odd)
-    assert probed.count() == truth.count()
-    firsts = truth.where("first").count()
-    # Every key's new rows: at most one, and only where it truly was first.
-    per_key = probed.groupBy("symbol", "trade_id").agg(F.sum(F.col("is_new").cast("int")).alias("n"))
-    assert per_key.where("n > 1").count() == 0
-    new = probed.where("is_new").count()
-    assert new <= firsts
-    assert firsts - new <= max(3, 0.015 * firsts)
-
-
-def test_small_filter_has_no_false_negatives_and_bounded_false_positives(spark):
-    # Made-up keys for the test: 20,000 distinct trades, each sent twice.
-    rows = spark.range(40_000).select(
+def _made_up(spark, start, end, copies=2):
+    """Made-up trades ``start`` to ``end``, each sent ``copies`` times."""
+    n = end - start
+    return spark.range(n * copies).select(
         F.lit("trades_x").alias("topic"),
         F.lit(0).alias("partition"),
+        "id",
         F.col("id").alias("offset"),
-        F.timestamp_seconds(F.col("id")).alias("timestamp"),
+        F.timestamp_seconds("id").alias("timestamp"),
         F.lit("XUSDT").alias("symbol"),
-        (F.col("id") % 20_000).alias("trade_id"),
+        (start + F.col("id") % n).alias("trade_id"),
     )
-    m, k = bloom.bloom_size(20_000)
-    probed = bloom.probe(rows, m, k)
-    repeats = probed.where("offset >= 20000")
-    assert repeats.where("is_new").count() == 0
-    missed = probed.where("offset < 20000 AND NOT is_new").count()
-    assert missed <= 0.015 * 20_000
-
-
-def test_prior_filter_carries_over_a_restart(spark, odd):
-    keyed = t._keyed_trades(spark, odd)
-    m, k = bloom.bloom_size(1_000_000)
-    cut = keyed.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
-    early = keyed.where(F.unix_micros("timestamp") <= cut)
-    late = keyed.where(F.unix_micros("timestamp") > cut)
-    saved = bloom.build(early, m, k)
-    resumed = bloom.probe(late, m, k, saved)
-    whole = bloom.probe(keyed, m, k)
-    assert sorted(resumed.collect()) == sorted(whole.join(late.select("topic", "partition", "offset").distinct(), ["topic", "partition", "offset"], "left_semi").collect())
-
-
-def test_saved_filter_reloads_and_grows(spark, odd, tmp_path):
-    keyed = t._keyed_trades(spark, odd)
-    m, k = bloom.bloom_size(1_000_000)
-    half = keyed.where(F.col("offset") % 2 == 0)
-    bloom.save(bloom.build(half, m, k), str(tmp_path / "f"), m, k)
-    loaded = bloom.load(spark, str(tmp_path / "f"))
-    assert loaded.select("num_bits").first()[0] == m
-    grown = bloom.updated(loaded, keyed, m, k)
-    whole = bloom.build(keyed, m, k)
-    assert sorted(grown.collect()) == sorted(whole.collect())
+
+
+def test_repeats_never_pass_and_false_positives_are_rare(spark, odd):
+    probed = t.bloom_new_trades(spark, odd)
+    truth = _truth(spark, odd)
+    assert probed.count() == truth.count()
+    firsts = truth.where("first").select("symbol", "trade_id", "topic", "partition", "offset")
+    new = probed.where("is_new").select(*firsts.columns)
+    assert new.exceptAll(firsts).count() == 0
+    assert firsts.count() - new.count() <= max(3, 0.015 * firsts.count())
+
+
+def test_landed_trades_are_the_first_arrivals(spark, odd, tmp_path):
+    expected = t.dedup_trades(spark, odd).where("trade_id IS NOT NULL")
+    root = str(tmp_path / "landed")
+    landed = t.land_new_trades(spark, odd, root, runs=4)
+    assert landed.columns == expected.columns
+    assert landed.exceptAll(expected).count() == 0
+    assert expected.count() - landed.count() <= max(3, 0.015 * expected.count())
+    again = t.land_new_trades(spark, odd, root, runs=1)  # all messages once more
+    assert again.count() == landed.count()
+    assert not t.bloom_new_trades(spark, odd, root).where("is_new").count()
+
+
+def test_filter_grows_over_many_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bloom, "FIRST_CAPACITY", 10_000)
+    monkeypatch.setattr(landing, "MERGED_RUNS", 3)
+    root, size = str(tmp_path), 4_000
+    for run in range(8):  # half of each run's trades are those of the run before
+        landing.land(_made_up(spark, max(0, run - 1) * size, (run + 1) * size), root)
+    landed = landing.landed_trades(spark, root)
+    assert landed.select("trade_id").distinct().count() == landed.count()
+    assert 8 * size - landed.count() <= 0.015 * 8 * size
+    last, layers = landing.finished(spark, root)
+    assert last == 7 and [layer.number for layer in layers] == [0, 1]
+    assert sum(layer.keys for layer in layers) == landed.count()
+
+
+def test_false_positives_of_full_layers(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "FIRST_CAPACITY", 20_000)
+    layers = [bloom.Layer(0, 20_000), bloom.Layer(1, 80_000), bloom.Layer(2, 320_000)]
+    blocks, start = None, 0
+    for layer in layers:
+        part = bloom.blocks_of(_made_up(spark, start, start + layer.keys, 1), layer)
+        blocks, start = part if blocks is None else blocks.unionByName(part), start + layer.keys
+    assert bloom.unseen(_made_up(spark, 0, start, 1), blocks, layers).count() == 0
+    passed = bloom.unseen(_made_up(spark, start, start + 100_000, 1), blocks, layers).count()
+    assert 98_500 <= passed <= 100_000
+
+
+@pytest.mark.parametrize("step", ["blocks_of", "layer_for"])
+def test_a_failed_run_is_repeated(spark, tmp_path, monkeypatch, step):
+    root = str(tmp_path)
+    landing.land(_made_up(spark, 0, 100), root)
+    with monkeypatch.context() as broken:
+        broken.setattr(bloom, step, lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            landing.land(_made_up(spark, 50, 200), root)
+    assert landing.landed_trades(spark, root).count() == 100
+    assert landing.land(_made_up(spark, 50, 200), root) == 100
+    assert sorted(r.trade_id for r in landing.landed_trades(spark, root).collect()) == list(range(200))
+    assert landing.land(_made_up(spark, 0, 200), root) == 0
+    assert landing.land(_made_up(spark, 0, 201), root) == 1

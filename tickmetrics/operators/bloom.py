@@ -1,117 +1,88 @@
-"""A compact first-seen filter on trade keys (a Bloom filter), built and
-probed with DataFrame operations.
-
-Each key ``(symbol, trade_id)`` sets ``k`` bit positions out of ``m``
-(double hashing of two 64-bit hashes).  The filter is stored as a table of
-64-bit words, ``word -> bits``, aggregated with ``bit_or``.
-
-Probing rows in arrival order has the semantics of a filter that is tested
-and then updated row by row: a row is new when one of its positions had not
-been set by an earlier row (or by a prior filter).  That is computed without
-ordering the rows globally: for every position, the earliest row setting it
-is a window minimum over the rows hashing to that position (positions are
-uniform, so there is no hot partition), and a row is new exactly when it is
-itself the earliest setter of at least one of its positions.  A repeat can
-never pass, since its original set all of its positions earlier.
+"""A compact filter of the trade keys seen so far (a Bloom filter) that grows with them.
+
+The filter is a list of layers, each ``GROWTH`` times as large as the one before
+and with more bits per key, so that the false positives of all layers together
+stay below one in a hundred, however many keys arrive.  New keys go into the last
+layer; when it is full, a new one is opened and the old ones are never touched again.
+
+A layer is a table of 512-bit blocks.  All eight bits of a key ``(symbol,
+trade_id)`` lie in one block, one in each of its eight words, so testing a key
+takes one row of the filter and no regrouping: an anti-join keeps the keys that
+no layer holds.  A key that was added is always found.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_CAPACITY = 1_000_000  # the filter is never sized for fewer keys
-FALSE_POSITIVE_RATE = 0.01
-WORD_BITS = 64
-ARRIVAL = ("timestamp", "offset", "topic", "partition")
+FIRST_CAPACITY = 1_000_000
+GROWTH = 4
+BITS_PER_KEY = 12  # of the first layer; two more in each further one
+BROADCAST_BLOCKS = 400_000  # of 72 bytes
+WORDS = [f"word{i}" for i in range(8)]  # a block's 64-bit words
 
 
-def bloom_size(n: int, fpp: float = FALSE_POSITIVE_RATE) -> tuple[int, int]:
-    """Bits ``m`` and hash count ``k`` of a filter for ``n`` keys at rate ``fpp``."""
-    n = max(int(n), 1)
-    m = math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))
-    k = max(1, round(m / n * math.log(2)))
-    return m, k
+class Layer(NamedTuple):
+    """The layer's number (from 0), how many keys it holds, and the first run whose blocks make it up."""
 
+    number: int
+    keys: int = 0
+    since: int = 0
 
-def capacity_for(keys: DataFrame) -> int:
-    """Keys to size for: at least the minimum, else the number of keyed rows.
+    @property
+    def capacity(self) -> int:
+        return FIRST_CAPACITY * GROWTH**self.number
 
-    The row count bounds the distinct keys from above (repeats are a small
-    share of rows) and needs no aggregation; sizing for more keys only
-    lowers the false-positive rate.
-    """
-    return max(MIN_CAPACITY, keys.count())
+    @property
+    def blocks(self) -> int:
+        return math.ceil(self.capacity * (BITS_PER_KEY + 2 * self.number) / 512)
 
 
-def positions(m: int, k: int) -> Column:
-    """The ``k`` bit positions of each row's ``(symbol, trade_id)``.
+def layer_for(layers: list[Layer], keys: int) -> Layer:
+    """The layer that takes ``keys`` more keys, counting them: the last one or,
+    if that would overfill it, a new one that is large enough."""
+    layer = layers[-1] if layers else Layer(0)
+    while layer.keys + keys > layer.capacity:
+        layer = Layer(layer.number + 1)
+    return layer._replace(keys=layer.keys + keys)
 
-    Both hashes are reduced modulo ``m`` before combining, so no
-    intermediate value can overflow.
-    """
-    h1 = F.pmod(F.xxhash64("symbol", "trade_id"), F.lit(m))
-    h2 = F.pmod(F.xxhash64(F.lit("second"), "symbol", "trade_id"), F.lit(m))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(m))
-    )
+
+def _block(layer: Layer) -> Column:
+    return F.pmod(F.xxhash64(F.lit(layer.number), "symbol", "trade_id"), F.lit(layer.blocks))
+
+
+def _bits() -> list[Column]:
+    """A key's bit in each word of its block."""
+    places, one = F.xxhash64("trade_id", "symbol"), F.lit(1).cast("long")
+    place = lambda word: F.shiftrightunsigned(places, 6 * word).bitwiseAND(63).cast("int")
+    return [F.call_function("shiftleft", one, place(i)) for i in range(len(WORDS))]
+
+
+def blocks_of(keys: DataFrame, layer: Layer) -> DataFrame:
+    """``layer, block`` and its eight words, for the blocks that ``keys`` set bits in."""
+    bits = keys.select(_block(layer).alias("block"), *(b.alias(w) for b, w in zip(_bits(), WORDS)))
+    merged = bits.groupBy("block").agg(*(F.bit_or(w).alias(w) for w in WORDS))
+    return merged.select(F.lit(layer.number).alias("layer"), "block", *WORDS)
 
 
-def build(keys: DataFrame, m: int, k: int) -> DataFrame:
-    """The filter of ``keys``: ``word, bits`` for every word with a set bit."""
-    pos = keys.select(F.explode(positions(m, k)).alias("pos"))
-    return pos.groupBy((F.col("pos") / WORD_BITS).cast("long").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pos % {WORD_BITS} as int))")).alias("bits")
-    )
+def merged(blocks: DataFrame) -> DataFrame:
+    """One row per block from the parts of a filter that several runs have written."""
+    return blocks.groupBy("layer", "block").agg(*(F.bit_or(w).alias(w) for w in WORDS))
 
 
-def probe(rows: DataFrame, m: int, k: int, prior: DataFrame | None = None) -> DataFrame:
-    """Adds ``is_new`` to rows with a non-null ``trade_id``, in arrival order.
+def unseen(rows: DataFrame, blocks: DataFrame, layers: list[Layer]) -> DataFrame:
+    """The ``rows`` (symbol, trade_id and others) whose keys no layer of ``blocks`` holds.
 
-    Rows are first collapsed to events (exact copies of one message share
-    an event, and only the first copy can be new); each event's positions
-    are then tested against earlier events and the ``prior`` filter.
+    A small layer is broadcast; its number of blocks bounds its size.
     """
-    event = ["symbol", "trade_id", *ARRIVAL]
-    events = rows.groupBy(*event).agg(F.count(F.lit(1)).alias("_copies"))
-    order = F.struct(*[F.col(c) for c in ARRIVAL])
-    exploded = events.select(*event, "_copies", order.alias("_o"), F.explode(positions(m, k)).alias("pos"))
-    marked = exploded.withColumn("_first", F.min("_o").over(Window.partitionBy("pos")))
-    earliest = F.col("_first") == F.col("_o")
-    if prior is not None:
-        bits = prior.select("word", "bits")
-        marked = marked.withColumn("word", (F.col("pos") / WORD_BITS).cast("long")).join(bits, "word", "left")
-        bit = F.expr(f"shiftright(bits, cast(pos % {WORD_BITS} as int)) & 1")
-        was_set = F.coalesce(bit == 1, F.lit(False))
-        earliest = earliest & ~was_set
-    tested = marked.groupBy(*event).agg(
-        F.max("_copies").alias("_copies"), F.bool_or(earliest).alias("_fresh")
-    )
-    copies = tested.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    return copies.select(
-        *rows.columns, (F.col("_fresh") & (F.col("_copy") == 1)).alias("is_new")
-    )
-
-
-def save(filter_words: DataFrame, path: str, m: int, k: int) -> None:
-    """Stores a filter with its size, so a restarted job can continue with it."""
-    filter_words.select(
-        "word", "bits", F.lit(m).cast("long").alias("num_bits"), F.lit(k).alias("num_hashes")
-    ).write.mode("overwrite").parquet(path)
-
-
-def load(spark, path: str) -> DataFrame:
-    """A filter stored by :func:`save` (``word, bits, num_bits, num_hashes``)."""
-    return spark.read.parquet(path)
-
-
-def updated(prior: DataFrame, keys: DataFrame, m: int, k: int) -> DataFrame:
-    """The filter after adding ``keys``: a word-wise OR of the two."""
-    return (
-        prior.select("word", "bits")
-        .unionByName(build(keys, m, k))
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
+    for layer in layers:
+        own = merged(blocks.where(F.col("layer") == layer.number))
+        held = _block(layer) == own["block"]
+        for word, bit in zip(WORDS, _bits()):
+            held = held & (own[word].bitwiseAND(bit) != 0)
+        rows = rows.join(F.broadcast(own) if layer.blocks <= BROADCAST_BLOCKS else own, held, "left_anti")
+    return rows

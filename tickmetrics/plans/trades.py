@@ -20,7 +20,8 @@ from tickmetrics.operators import bloom
 from tickmetrics.operators import decode as dec
 from tickmetrics.operators.dedup import duplicate_report, first_arrivals
 from tickmetrics.operators.universe import of_tracked_symbols, on_tracked_topics
-from tickmetrics.session import stage
+from tickmetrics.session import new_run_dir, stage
+from tickmetrics.sources import landing
 from tickmetrics.sources.messages import landed_messages, scan_topics
 from tickmetrics.sources.tables import read_table
 
@@ -158,39 +159,56 @@ def literal_ms_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keyed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed trades in arrival order, decoded once and staged: sizing the
-    filter and probing it are two passes."""
+    """Trades with an id and their arrival, decoded once and staged: a job reads them run by run."""
     trades = tracked_trades(spark, tables_dir, keep_arrival=True)
-    keyed = trades.where(F.col("trade_id").isNotNull()).select(
-        "topic", "partition", "offset", "timestamp", "symbol", "trade_id"
-    )
-    return stage(keyed, "keyed_trades")
+    return stage(trades.where(F.col("trade_id").isNotNull()), "keyed_trades")
+
+
+def _land_in_runs(trades: DataFrame, root: str, runs: int) -> DataFrame:
+    """Lands ``trades`` in ``runs`` runs of about equal size, in order of arrival."""
+    arrival = F.coalesce(F.unix_micros("timestamp"), F.lit(0))
+    shares = [i / runs for i in range(1, runs)]
+    cuts = sorted(set(trades.agg(F.percentile_approx(arrival, shares)).first()[0] or [])) if shares else []
+    for after, until in zip([None, *cuts], [*cuts, None]):
+        part = trades if after is None else trades.where(arrival > after)
+        landing.land(part if until is None else part.where(arrival <= until), root)
+    return landing.landed_trades(trades.sparkSession, root)
+
+
+def land_new_trades(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
+    """Lands every trade once, in several runs that know earlier ones only by
+    the filter these saved; returns the landed trades.
+
+    With a ``root`` of earlier calls the job goes on from there.  At most about
+    one new trade in a hundred is taken for a repeat; no repeat ever lands.
+    """
+    landed = _land_in_runs(_keyed_trades(spark, tables_dir), root or new_run_dir(spark, "land_new_trades"), runs)
+    return landed.select(*dec.TRADE_COLUMNS)
 
 
 def bloom_seen_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The compact filter of every seen trade key: ``word, bits`` plus its
-    size (``num_bits``) and hash count (``num_hashes``)."""
-    keys = _keyed_trades(spark, tables_dir)
-    m, k = bloom.bloom_size(bloom.capacity_for(keys))
-    return bloom.build(keys, m, k).select(
-        "word", "bits", F.lit(m).cast("long").alias("num_bits"), F.lit(k).alias("num_hashes")
-    )
+    """The compact filter of every seen trade key, as one layer: ``layer, block`` and the block's words."""
+    keys = _keyed_trades(spark, tables_dir).select("symbol", "trade_id")
+    return bloom.blocks_of(keys, bloom.layer_for([], keys.count()))
 
 
-def bloom_new_trades(spark: SparkSession, tables_dir: str, prior: DataFrame | None = None) -> DataFrame:
-    """Approximate first-seen test of every keyed trade, in arrival order.
+def bloom_new_trades(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int = 2) -> DataFrame:
+    """First-seen test of every trade with an id, in order of arrival.
 
-    ``prior`` is a filter saved by :func:`bloom_seen_ids` (with the same
-    size) from earlier trades, so the test continues across restarts.
+    Each run is tested against the filter of the runs before; with a ``root``
+    of earlier calls also against theirs.
     """
-    keys = _keyed_trades(spark, tables_dir)
-    if prior is not None:
-        m, k = prior.select("num_bits", "num_hashes").first()
-    else:
-        m, k = bloom.bloom_size(bloom.capacity_for(keys))
-    return bloom.probe(keys, m, k, prior).select(
-        "topic", "partition", "offset", "symbol", "trade_id", "is_new"
-    )
+    root = root or new_run_dir(spark, "bloom_new_trades")
+    event = ["topic", "partition", "offset", "timestamp", "symbol", "trade_id"]
+    keys = _keyed_trades(spark, tables_dir).select(*event)
+    before, _ = landing.finished(spark, root)
+    _land_in_runs(keys, root, runs)
+    new = spark.read.parquet(f"{root}/trades").where(F.col("run") > before).select(*event, F.lit(True).alias("_new"))
+    # of a message's exact copies only one is new
+    events = keys.groupBy(*event).agg(F.count("*").cast("int").alias("_copies")).join(new, event, "left")
+    copies = events.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy", "_"))
+    is_new = F.coalesce("_new", F.lit(False)) & (F.col("_copy") == 0)
+    return copies.select("topic", "partition", "offset", "symbol", "trade_id", is_new.alias("is_new"))
 
 
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
