@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickmetrics.plans import dashboard, feed, storage, streams, trades
+from tickmetrics.plans import corrections, dashboard, feed, storage, streams, trades
 
-MODULES = (dashboard, trades, feed, streams, storage)
+MODULES = (dashboard, trades, feed, streams, storage, corrections)
 
 
 def jobs() -> dict:

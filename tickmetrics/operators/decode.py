@@ -83,12 +83,13 @@ def spread(
     return messages.repartition(cores)
 
 
-def classify(messages: DataFrame) -> DataFrame:
+def classify(messages: DataFrame, time_as_text: bool = False) -> DataFrame:
     """Envelope columns plus ``_d``: the reason (null when accepted) and the
     decoded fields of every message.
 
     The payload is parsed once, in its own projection (``_v``); the reason
-    and every field read that parsed value.
+    and every field read that parsed value.  ``time_as_text`` also takes a trade
+    time given as text, if that is 1 to 15 digits and nothing else.
     """
     value = F.col("value")
     text = value.cast("string")
@@ -100,6 +101,9 @@ def classify(messages: DataFrame) -> DataFrame:
     v = F.col("_v")
     whole = F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
     trade_time = _typed(v, "tradeTime", _INTEGER, "bigint")
+    if time_as_text:
+        digits = _typed(v, "tradeTime", _STRING, "string")
+        trade_time = F.coalesce(trade_time, F.when(digits.rlike(r"\A[0-9]{1,15}\z"), digits.try_cast("bigint")))
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))

@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.model import SYMBOLS_SCHEMA
+from tickmetrics.model import DEFAULT_INTERVAL, SYMBOLS_SCHEMA
+from tickmetrics.operators.ingest import publish_messages
+from tickmetrics.plans.dashboard import rollup_all_metrics
 from tickmetrics.plans.trades import tracked_trades
 from tickmetrics.session import new_run_dir, stage
+from tickmetrics.sources import sinks
+from tickmetrics.sources.feed import landed_feed
 from tickmetrics.sources.messages import landed_messages
-from tickmetrics.sources.tables import read_table
+from tickmetrics.sources.tables import read_table, table_path
 from tickmetrics.streaming import jobs, replay
 
 
@@ -96,6 +100,26 @@ def stream_final_bars(spark: SparkSession, tables_dir: str, root: str | None = N
     return _run(spark, tables_dir, "stream_final_bars", root, output_mode="append")
 
 
+def feed_to_dashboard(
+    spark: SparkSession, tables_dir: str, root: str | None = None, interval: str = DEFAULT_INTERVAL
+) -> DataFrame:
+    """The whole chain: sends the feed's trades to their topics, streams these
+    into the metric tables, and serves the chart series of all metrics from them.
+
+    ``root`` then holds all that a dashboard needs, the messages by topic and
+    ``send_report``: per topic what was sent and what failed.
+    """
+    root = root or new_run_dir(spark, "feed_to_dashboard")
+    symbols = read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
+    symbols.write.mode("ignore").parquet(table_path(root, "symbols"))
+    envelope = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
+    messages = publish_messages(landed_feed(spark, tables_dir), symbols).drop("trade_id").withColumns(envelope)
+    report = sinks.send(messages, table_path(root, "trade_messages"))
+    report.write.mode("append").parquet(f"{root}/send_report")
+    _run(spark, root, "feed_to_dashboard", root)
+    return rollup_all_metrics(spark, root, interval)
+
+
 def late_trade_summary(spark: SparkSession, tables_dir: str, late_filter_lag: int = 0) -> DataFrame:
     """Per symbol and UTC day of trade time: trades, trades a 10-second
     streaming run drops behind the watermark, and their share - to size the

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickmetrics.operators import bloom
 from tickmetrics.operators.dedup import first_arrivals
-from tickmetrics.sources.tables import path_exists
+from tickmetrics.sources.files import path_exists
 
 MERGED_RUNS = 16  # a layer's parts are merged when so many runs have added to it
 

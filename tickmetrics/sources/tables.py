@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickmetrics.sources.bar_files import read_valid, valid_files
+from tickmetrics.sources.files import located
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -20,28 +23,20 @@ def read_table(
     spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
     """Batch read of one landed table; ``schema`` pins the types when given."""
+    path = table_path(tables_dir, name)
+    files = valid_files(spark, path)
+    if files is not None:  # a metric table that has been rewritten
+        return read_valid(spark, path, files)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    table = reader.parquet(table_path(tables_dir, name))
+    table = reader.parquet(path)
     if dict(table.dtypes).get("batch_id", "bigint") != "bigint":
         # a table written per batch has the id in its folders' names, where it is read as an int
         table = table.withColumn("batch_id", F.col("batch_id").cast("long"))
     return table
 
 
-def _located(spark: SparkSession, path: str):
-    """The file system of ``path``, and the path in its terms."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists; a store that can't be read raises its error."""
-    files, found = _located(spark, path)
-    return files.exists(found)
-
-
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
@@ -56,7 +51,7 @@ def stream_table(
     name (``pathGlobFilter``).
     """
     path = table_path(tables_dir, name)
-    files, found = _located(spark, path)
+    files, found = located(spark, path)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
