@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEATURES = ("ret1", "ret2", "vwap_gap", "rel_volatility", "rel_range", "volume_change", "gap_bars")
@@ -99,3 +99,49 @@ def fit_and_predict(features: DataFrame) -> DataFrame:
         F.lit(train_rows).cast("long").alias("train_rows"),
         F.lit(quality["test_rows"]).cast("long").alias("test_rows"),
     )
+
+
+def _sign(value: Column) -> Column:
+    return F.coalesce(F.signum(value), F.lit(0.0)).cast("int")
+
+
+def backtest(bars: DataFrame) -> DataFrame:
+    """A forecast of every bar's direction from earlier bars only, beside what happened.
+
+    The situation before a bar is described by the signs of the last two price
+    changes, of the gap between VWAP and price, and of the last change of volume.
+    The forecast is the direction that followed more often whenever any
+    symbol was in the same situation before, as counted anew for every minute.
+    ``bars`` have one row per symbol and window with ``rolling_avg_price`` (not
+    null), ``total_trade_volume`` and ``vwap``.
+
+    Counts are reduced to one row per situation and minute before they are
+    added up in time, so no task sees more rows than there are minutes.
+    """
+    series = Window.partitionBy("symbol").orderBy("timestamp")  # a bar a minute at most
+    price, change = F.col("rolling_avg_price"), F.col("change")
+    moves = bars.withColumns({
+        "previous_timestamp": F.lag("timestamp").over(series),
+        "change": price - F.lag(price).over(series),
+        "flow": F.col("total_trade_volume") - F.lag("total_trade_volume").over(series),
+    })
+    state = F.struct(_sign(change), _sign(F.col("vwap") - price), _sign(F.col("flow")), _sign(F.lag(change).over(series)))
+    states = moves.withColumn("state", F.to_json(state))
+    rows = states.select(
+        "symbol",
+        "timestamp",
+        "previous_timestamp",
+        F.when(change >= 0, "up").otherwise("down").alias("actual_direction"),
+        F.lag("state").over(series).alias("state"),
+    ).where("previous_timestamp IS NOT NULL")
+    up = F.when(F.col("actual_direction") == "up", 1).otherwise(-1)
+    minutes = rows.groupBy("state", "timestamp").agg(F.sum(up).alias("balance"))
+    earlier = Window.partitionBy("state").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    learned = minutes.select("state", "timestamp", F.coalesce(F.sum("balance").over(earlier), F.lit(0)).alias("balance"))
+    return rows.join(learned, ["state", "timestamp"]).select(
+        "symbol",
+        "timestamp",
+        "previous_timestamp",
+        "actual_direction",
+        F.when(F.col("balance") >= 0, "up").otherwise("down").alias("predicted_direction"),
+    )

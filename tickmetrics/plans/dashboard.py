@@ -18,7 +18,7 @@ from tickmetrics.functions.time import floor_bucket
 from tickmetrics.model import INTERVALS_MS, METRIC_TABLES, METRICS, SERIES_LIMIT, interval_ms, resolve_metric
 from tickmetrics.operators import changes as chg
 from tickmetrics.operators import rollup as ru
-from tickmetrics.operators.forecast import bar_features, fit_and_predict
+from tickmetrics.operators.forecast import backtest, bar_features, fit_and_predict
 from tickmetrics.session import stage
 from tickmetrics.sources.metrics import all_metric_values, latest_revision, metric_values, scan_metric
 from tickmetrics.sources.tables import read_table
@@ -425,6 +425,28 @@ def price_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_and_predict(stage(bar_features(stored_metric_bars(spark, tables_dir)), "bar_features"))
 
 
+def price_direction_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts every stored bar's price direction from earlier bars only, beside what happened."""
+    price, volume, vwap = (
+        latest_revision(read_table(spark, tables_dir, table).select("symbol", "timestamp", measure, "batch_id")).drop("batch_id")
+        for table, measure in (("price_bars", "rolling_avg_price"), ("volume_bars", "total_trade_volume"), ("vwap_bars", "vwap"))
+    )
+    key = ["symbol", "timestamp"]
+    bars = price.where("rolling_avg_price IS NOT NULL").join(volume, key, "left").join(vwap, key, "left")
+    return backtest(stage(bars, "backtest_bars"))
+
+
+def forecast_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, the share of right forecasts in the backtest beside that of always forecasting "up"."""
+    tested = price_direction_backtest(spark, tables_dir)
+    actual = F.col("actual_direction")
+    return tested.groupBy("symbol").agg(
+        F.count("*").alias("bars"),
+        F.avg((F.col("predicted_direction") == actual).cast("double")).alias("right_share"),
+        F.avg((actual == "up").cast("double")).alias("always_up_share"),
+    )
+
+
 def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored window, the time between its first and last revision.
 
