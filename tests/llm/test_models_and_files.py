@@ -182,3 +182,21 @@ def test_words_encoded_apart_equal_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
     given = ["don't it's ('s) 'start x's,'t A'B \u00df \u0130 K a\u0301b \u00c9, foo_bar x2y -- a...b", "", None, "Plain, plain... PLAIN!? (x)"]
     assert tokens.encode(given * 2, path, True) == tokens.encode(given * 2, path, False)
+
+
+def test_a_language_of_few_long_texts_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_CHARS", 20_000)
+    rng = random.Random(7)
+    say = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randrange(2, 7))) for _ in range(n))
+    rows = [(say("abcdefg", 30), "a") for _ in range(200)] + [(say("uvwxyz", 60_000), "z") for _ in range(2)]
+    rows += [(say("mnopqrs", 40), "m")] * 300
+    model = language.fit_on_documents(spark.createDataFrame(rows, "text string, lang string"))
+    assert set(model.predict([say("uvwxyz", 20), say("abcdefg", 20), say("mnopqrs", 20)])["lang"]) == {"a", "m", "z"}
+
+
+def test_large_page_ids_keep_their_digits(spark, scratch_dir):
+    large = 2**60
+    rows = [(large + 1, "u", "same"), (large, "u", "same"), (None, None, None), (large + 7, None, "other")]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir)
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.read_archives(archives, scratch_dir).collect()}
+    assert found == {large + 1: ("revisit", large), large: ("response", None), None: ("response", None), large + 7: ("response", None)}

@@ -28,6 +28,8 @@ DISCOUNT = 0.75
 SYMBOLS = 1 << 16  # an unseen character has this share of what unigrams leave over
 SAMPLE_DOCS = 1_000  # documents learned from, per language, on average
 SAMPLE_CHARS = 4_000_000  # their length, per language, beyond which no more are taken
+SAMPLE_TEXT = 100_000  # characters of one text
+LEAST_DOCS = 8  # draws of every language that always count
 CHUNK_CHARS = 1 << 18
 REJECT_SIGMAS = 6.0
 UNKNOWN = "und"
@@ -204,17 +206,25 @@ def fit_on_documents(documents: DataFrame) -> LanguageModel:
     """Trains on a bounded sample of ``text, lang``; nulls are ignored.
 
     A hash of the text picks about ``SAMPLE_DOCS`` documents of each language,
-    of which at most about ``SAMPLE_CHARS`` characters are used.
+    of which at most about ``SAMPLE_CHARS`` characters are used.  However few or
+    long they are, ``LEAST_DOCS`` draws of each language always count.  Copies
+    of a text count once, and its first ``SAMPLE_TEXT`` characters are enough.
     """
+    hashed = F.xxhash64("text")
+    draws = [F.xxhash64(hashed, F.lit(i)) for i in range(LEAST_DOCS)]
     known = documents.where("text is not null and lang is not null").select("text", "lang")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).collect()
+    totals = [F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"), F.array(*map(F.min, draws)).alias("least")]
+    sizes = known.groupBy("lang").agg(*totals).collect()
     if not sizes:
         return fit([], [])
     shares = {r["lang"]: min(1.0, SAMPLE_DOCS / r["n"], SAMPLE_CHARS / max(r["chars"], 1)) for r in sizes}
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    draw = F.xxhash64("text").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
-    sample = known.where(draw < share[F.col("lang")]).toPandas().sort_values(["lang", "text"])
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+    least = F.create_map(*[x for r in sizes for x in (F.lit(r["lang"]), F.array(*map(F.lit, r["least"])))])
+    draw = hashed.bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
+    picked = (draw < share[F.col("lang")]) | F.arrays_overlap(F.array(*draws), least[F.col("lang")])
+    sample = known.where(picked).select(F.left("text", F.lit(SAMPLE_TEXT)).alias("text"), "lang").distinct()
+    rows = sample.toPandas().sort_values(["lang", "text"])
+    return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def identify(model: LanguageModel, text: Column | str) -> Column:

@@ -21,10 +21,12 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickmetrics.operators.universe import bounded_broadcast
 from tickmetrics.session import stage
@@ -80,20 +82,19 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ready = joined.select("page_id", "url", "payload", F.coalesce("first_id", "page_id").alias("first_id"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         path, records = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(path, compression=None) as out:
             for batch in batches:
-                for page_id, url, payload, first_id in batch.itertuples(index=False):
-                    ids = (None if pd.isna(x) else int(x) for x in (page_id, first_id))
-                    page_id, first_id = ids
+                for i in range(len(batch)):
+                    page_id, url, payload, first_id = (column[i].as_py() for column in batch.columns)
                     out.write(record(page_id, url, payload, first_id, date))
                 records += len(batch)
-        yield pd.DataFrame({"path": [path], "records": [records]})
+        yield pa.RecordBatch.from_pydict({"path": [path], "records": [records]})
 
-    return stage(ready.mapInPandas(written, "path string, records long"), "warc-archives")
+    return stage(ready.mapInArrow(written, "path string, records long"), "warc-archives")
 
 
 def members(stream) -> Iterator[bytes]:
@@ -146,8 +147,8 @@ def parse(content: bytes) -> dict:
 
 
 RECORD = (
-    "page_id long, url string, payload_bytes long, payload_digest string, "
-    "record_type string, refers_to long, verified boolean"
+    "page_id long, payload_bytes long, payload_digest string, "
+    "record_type string, refers_to long, url string, verified boolean"
 )
 
 
@@ -158,25 +159,23 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
     one record in memory at a time; ``with_payload`` adds the stored payloads.
     """
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = to_arrow_schema(StructType.fromDDL(RECORD + ", payload binary" * with_payload))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, _ = FileSystem.from_uri(folder)
         for batch in batches:
-            for path in batch["path"]:
+            for path in batch["path"].to_pylist():
                 found, size = [], 0
                 with files.open_input_stream(path, compression=None) as stream:
                     for content in members(stream):
                         one = parse(content)
                         size += len(one["payload"] or b"") if with_payload else 0
-                        found.append(one if with_payload else {k: v for k, v in one.items() if k != "payload"})
+                        found.append(one)
                         if len(found) == 1_000 or size > 1 << 24:
-                            yield _frame(found)
+                            yield pa.RecordBatch.from_pylist(found, schema)
                             found, size = [], 0
                 if found:
-                    yield _frame(found)
+                    yield pa.RecordBatch.from_pylist(found, schema)
 
     spread = archives.select("path").repartition(max(1, archives.count()))
-    return spread.mapInPandas(read, RECORD + ", payload binary" * with_payload)
-
-
-def _frame(found: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(found).astype({"page_id": "Int64", "refers_to": "Int64"})
+    return spread.mapInArrow(read, RECORD + ", payload binary" * with_payload)
