@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickmetrics.sources.files import numbers_in, write_text
+from tickmetrics.sources.files import is_folder, numbers_in, write_text
 
 DAY_MS = 86_400_000
 CORRECTIONS_FROM = 1 << 40  # batch ids from here on are corrections; no stream gets so far
@@ -48,7 +48,7 @@ class Files(NamedTuple):
 
 def valid_files(spark: SparkSession, path: str) -> Files | None:
     """The newest list of the table at ``path``, if it has one."""
-    lists = numbers_in(spark, f"{path}/_valid", after=".json")
+    lists = numbers_in(spark, f"{path}/_valid", after=".json") if is_folder(spark, path) else []
     if not lists:
         return None
     found = json.loads(spark.read.text(f"{path}/_valid/{lists[-1]}.json", wholetext=True).first()[0])

@@ -19,6 +19,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, found = located(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
 def numbers_in(spark: SparkSession, folder: str, before: str = "", after: str = "") -> list[int]:
     """The numbers ``n`` of all entries named ``<before>n<after>`` in ``folder``, in one listing."""
     if not path_exists(spark, folder):
