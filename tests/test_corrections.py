@@ -98,3 +98,10 @@ def test_failed_sends_are_reported(spark, tmp_path):
     failing = out.withColumn("value", F.when(F.col("topic") == "b", F.raise_error(F.lit("no broker")).cast("binary")).otherwise(F.col("value")))
     failed = sinks.send(failing, target).collect()
     assert [(r.topic, r.sent, r.failed) for r in failed] == [("a", 0, 2), ("b", 0, 1)] and all(r.error for r in failed)
+
+
+def test_a_feed_without_trades(spark, odd, tmp_path):
+    for table in ("feed_events", "symbols"):
+        rows = spark.read.parquet(f"{odd}/{table}.parquet")
+        (rows if table == "symbols" else rows.limit(0)).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert streams.feed_to_dashboard(spark, str(tmp_path), str(tmp_path / "root")).count() == 0

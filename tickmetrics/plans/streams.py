@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmetrics.model import DEFAULT_INTERVAL, SYMBOLS_SCHEMA
+from tickmetrics.model import DEFAULT_INTERVAL, METRIC_TABLES, SYMBOLS_SCHEMA
 from tickmetrics.operators.ingest import publish_messages
 from tickmetrics.plans.dashboard import rollup_all_metrics
 from tickmetrics.plans.trades import tracked_trades
 from tickmetrics.session import new_run_dir, stage
 from tickmetrics.sources import sinks
 from tickmetrics.sources.feed import landed_feed
+from tickmetrics.sources.files import path_exists
 from tickmetrics.sources.messages import landed_messages
 from tickmetrics.sources.tables import read_table, table_path
 from tickmetrics.streaming import jobs, replay
@@ -117,6 +118,9 @@ def feed_to_dashboard(
     report = sinks.send(messages, table_path(root, "trade_messages"))
     report.write.mode("append").parquet(f"{root}/send_report")
     _run(spark, root, "feed_to_dashboard", root)
+    for kind, table in METRIC_TABLES.items():  # a feed without tracked trades leaves none
+        if not path_exists(spark, table_path(root, table.table)):
+            sinks.write_batch(sinks.read_metric_table(spark, root, kind).drop("batch_id"), table_path(root, table.table), 0)
     return rollup_all_metrics(spark, root, interval)
 
 
