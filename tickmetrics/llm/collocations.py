@@ -36,7 +36,7 @@ from tickmetrics.session import stage
 LEAST = 30  # occurrences of a phrase worth scoring
 LONGEST = 4
 COVERED_PERCENT = 80  # a phrase that a longer one accounts for to this share is dropped
-SCALE = 2_000_000  # scores lie between 0 and half of this, twice that for repeated words
+SCALE = 2_000_000  # scores lie between 0 and half of this
 CHUNK_WORDS = 6_000_000  # the fewer chunks, the fewer repeated phrases are exchanged; takes about 250 MB
 TILE = 1 << 10  # ids per side of a tile
 DENSE_PAIRS = 1 << 16  # pairs from which a tile is counted by direct addressing
