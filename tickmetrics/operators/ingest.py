@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickmetrics.functions.numbers import parse_decimal
 from tickmetrics.functions.topics import topic_name
-from tickmetrics.operators.universe import of_tracked_symbols
+from tickmetrics.operators.decode import classify, spread
+from tickmetrics.operators.universe import of_tracked_symbols, on_tracked_topics
 
 WIRE_COLUMNS = ("trade_time", "symbol", "price", "quantity", "is_buyer_maker", "maker", "trade_id")
 
@@ -68,3 +69,25 @@ def publish_messages(feed: DataFrame, symbols: DataFrame) -> DataFrame:
         "trade_id",
         wire_json(tracked).cast("binary").alias("value"),
     )
+
+
+def with_envelope(messages: DataFrame, first_offset: int = 0) -> DataFrame:
+    """Messages with the columns that a broker would add, for topics kept as files."""
+    offset = F.monotonically_increasing_id() + F.lit(first_offset)
+    return messages.withColumns({"partition": F.lit(0), "offset": offset, "timestamp": F.current_timestamp()})
+
+
+def lost_trades(feed: DataFrame, symbols: DataFrame, messages: DataFrame) -> DataFrame:
+    """``topic, symbol, trade_id, first_event_time, value`` of every tracked trade in
+    the feed that none of ``messages`` holds, with the message of its first event.
+
+    A message counts for its trade also where it can't be decoded for another
+    reason, so that such a trade isn't sent again and again.
+    """
+    read = classify(spread(on_tracked_topics(messages, symbols)))
+    arrived = read.select(F.explode(F.array("_d")).alias("_d")).select("_d.symbol", "_d.trade_id").distinct()
+    missing = of_tracked_symbols(feed, symbols).join(arrived, ["symbol", "trade_id"], "left_anti")
+    first = F.min(F.struct("event_time", wire_json(missing).cast("binary").alias("value"))).alias("first")
+    return missing.groupBy("symbol", "trade_id").agg(first).select(
+        topic_name("symbol").alias("topic"), "symbol", "trade_id", F.col("first.event_time").alias("first_event_time"), "first.value"
+    )

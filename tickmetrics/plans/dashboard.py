@@ -18,6 +18,7 @@ from tickmetrics.functions.time import floor_bucket
 from tickmetrics.model import INTERVALS_MS, METRIC_TABLES, METRICS, SERIES_LIMIT, interval_ms, resolve_metric
 from tickmetrics.operators import changes as chg
 from tickmetrics.operators import rollup as ru
+from tickmetrics.operators.comovement import comovement
 from tickmetrics.operators.forecast import backtest, bar_features, fit_and_predict
 from tickmetrics.session import stage
 from tickmetrics.sources.metrics import all_metric_values, latest_revision, metric_values, scan_metric
@@ -471,3 +472,9 @@ def revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.select(
         "metric", "symbol", "timestamp", "revisions", "first_committed_at", "last_committed_at", lag.alias("lag_ms")
     )
+
+
+def price_comovement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which symbols' prices move together, and which a minute ahead, over all stored bars."""
+    bars = read_table(spark, tables_dir, "price_bars").select("symbol", "timestamp", "rolling_avg_price", "batch_id")
+    return comovement(latest_revision(bars))

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmetrics.model import SYMBOLS_SCHEMA
 from tickmetrics.operators import ingest
+from tickmetrics.session import stage
+from tickmetrics.sources import sinks
 from tickmetrics.sources.feed import landed_feed, set_aside_events, usable_events
 from tickmetrics.sources.tables import read_table
 
@@ -46,3 +49,16 @@ def publish_trades_to_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     symbols = read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
     return ingest.publish_messages(landed_feed(spark, tables_dir), symbols)
+
+
+def resend_lost_trades(feed: DataFrame, symbols: DataFrame, topics: str) -> tuple[DataFrame, DataFrame]:
+    """Sends every tracked trade of ``feed`` that has no message in the folder ``topics`` again.
+
+    Returns the lost trades and, per topic, how many of them were sent now and
+    how many failed again.  Those are found by the next recovery.
+    """
+    arrived = feed.sparkSession.read.parquet(topics)
+    lost = stage(ingest.lost_trades(feed, symbols, arrived), "lost_trades")
+    newest = arrived.agg(F.max("offset")).first()[0]
+    messages = ingest.with_envelope(lost.select("topic", "value"), 0 if newest is None else newest + 1)
+    return lost, sinks.send(messages, topics)

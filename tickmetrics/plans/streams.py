@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmetrics.model import DEFAULT_INTERVAL, METRIC_TABLES, SYMBOLS_SCHEMA
-from tickmetrics.operators.ingest import publish_messages
+from tickmetrics.operators.ingest import publish_messages, with_envelope
 from tickmetrics.plans.dashboard import rollup_all_metrics
 from tickmetrics.plans.trades import tracked_trades
 from tickmetrics.session import new_run_dir, stage
@@ -22,7 +22,7 @@ from tickmetrics.sources.feed import landed_feed
 from tickmetrics.sources.files import path_exists
 from tickmetrics.sources.messages import landed_messages
 from tickmetrics.sources.tables import read_table, table_path
-from tickmetrics.streaming import jobs, replay
+from tickmetrics.streaming import decoded, jobs, replay
 
 
 def _assigned(spark: SparkSession, tables_dir: str, late_filter_lag: int) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +113,7 @@ def feed_to_dashboard(
     root = root or new_run_dir(spark, "feed_to_dashboard")
     symbols = read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
     symbols.write.mode("ignore").parquet(table_path(root, "symbols"))
-    envelope = {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}
-    messages = publish_messages(landed_feed(spark, tables_dir), symbols).drop("trade_id").withColumns(envelope)
+    messages = with_envelope(publish_messages(landed_feed(spark, tables_dir), symbols).drop("trade_id"))
     report = sinks.send(messages, table_path(root, "trade_messages"))
     report.write.mode("append").parquet(f"{root}/send_report")
     _run(spark, root, "feed_to_dashboard", root)
@@ -124,6 +123,21 @@ def feed_to_dashboard(
     return rollup_all_metrics(spark, root, interval)
 
 
+def audit_message_flow(
+    spark: SparkSession, tables_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Streams the landed messages, each parsed once, and accounts for all of them:
+    per tracked topic, how many are counted in a bar, came too late or were rejected.
+
+    A ``root`` of earlier calls goes on with what has arrived since.
+    """
+    root = root or new_run_dir(spark, "audit_message_flow")
+    symbols = read_table(spark, tables_dir, "symbols", SYMBOLS_SCHEMA)
+    messages = landed_messages(spark, tables_dir, stream=True)
+    decoded.stream_available(messages, symbols, root, spark.sparkContext.defaultParallelism, files_per_batch)
+    return decoded.message_flow(spark, symbols, root)
+
+
 def late_trade_summary(spark: SparkSession, tables_dir: str, late_filter_lag: int = 0) -> DataFrame:
     """Per symbol and UTC day of trade time: trades, trades a 10-second
     streaming run drops behind the watermark, and their share - to size the

@@ -7,7 +7,7 @@ unless a job takes a width.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from tickmetrics.functions.topics import topic_name
 from tickmetrics.model import BAR_WIDTH_MS, SYMBOLS_SCHEMA, interval_ms
 from tickmetrics.operators import bars as b
 from tickmetrics.operators import bloom
+from tickmetrics.operators import candles, outages
 from tickmetrics.operators import decode as dec
 from tickmetrics.operators.dedup import duplicate_report, first_arrivals
 from tickmetrics.operators.universe import of_tracked_symbols, on_tracked_topics
 from tickmetrics.session import new_run_dir, stage
-from tickmetrics.sources import landing
+from tickmetrics.sources import coarse_bars, landing
 from tickmetrics.sources.messages import landed_messages, scan_topics
 from tickmetrics.sources.tables import read_table
 
@@ -155,6 +156,34 @@ def literal_ms_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_bars(spark, tables_dir, LITERAL_MS_WIDTH)
 
 
+def merge_minute_bars(spark: SparkSession, tables_dir: str, root: str | None = None, runs: int = 3) -> DataFrame:
+    """Exact bars of 5 to 60 minutes, kept up to date over several runs.
+
+    Each run reads its own trades and the minutes that earlier runs have stored,
+    and renews only the coarse bars its trades touch; late trades do so, too.
+    With a ``root`` of earlier calls the job goes on after their last arrival.
+    """
+    root = root or new_run_dir(spark, "merge_minute_bars")
+    trades = stage(tracked_trades(spark, tables_dir, keep_arrival=True), "arriving_trades")
+    for part in _by_arrival(trades, runs):
+        coarse_bars.add_trades(part, root)
+    return coarse_bars.coarse_bars(spark, root)
+
+
+def trade_candles(spark: SparkSession, tables_dir: str, interval: str = "1h") -> DataFrame:
+    """Candle chart data per symbol, without holes."""
+    return candles.trade_candles(tracked_trades(spark, tables_dir), interval_ms(interval))
+
+
+def collector_outages(spark: SparkSession, tables_dir: str, min_silence_ms: int = outages.MIN_SILENCE_MS) -> DataFrame:
+    """When nothing arrived for any tracked symbol, and how many minute bars are missing for it.
+
+    One symbol's silence while others trade is a quiet market, no outage.
+    """
+    messages = on_tracked_topics(landed_messages(spark, tables_dir).select("topic", "timestamp"), symbols_table(spark, tables_dir))
+    return outages.silences(messages, min_silence_ms)
+
+
 # -- first-seen filter -------------------------------------------------------
 
 
@@ -164,14 +193,19 @@ def _keyed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage(trades.where(F.col("trade_id").isNotNull()), "keyed_trades")
 
 
-def _land_in_runs(trades: DataFrame, root: str, runs: int) -> DataFrame:
-    """Lands ``trades`` in ``runs`` runs of about equal size, in order of arrival."""
+def _by_arrival(trades: DataFrame, runs: int) -> Iterator[DataFrame]:
+    """``trades`` in ``runs`` parts of about equal size, in order of arrival."""
     arrival = F.coalesce(F.unix_micros("timestamp"), F.lit(0))
     shares = [i / runs for i in range(1, runs)]
     cuts = sorted(set(trades.agg(F.percentile_approx(arrival, shares)).first()[0] or [])) if shares else []
     for after, until in zip([None, *cuts], [*cuts, None]):
         part = trades if after is None else trades.where(arrival > after)
-        landing.land(part if until is None else part.where(arrival <= until), root)
+        yield part if until is None else part.where(arrival <= until)
+
+
+def _land_in_runs(trades: DataFrame, root: str, runs: int) -> DataFrame:
+    for part in _by_arrival(trades, runs):
+        landing.land(part, root)
     return landing.landed_trades(trades.sparkSession, root)
 
 
