@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tickmetrics.sources.files import located
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -45,3 +48,20 @@ def stage(df, job: str):
     path = f"{new_run_dir(spark, job)}/staged"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def stage_for_now(df: DataFrame, job: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`stage`, with a function that removes the staged files.
+
+    For large steps of a longer job: call it once all that reads them has been
+    written itself.
+    """
+    spark = df.sparkSession
+    folder = new_run_dir(spark, job)
+    df.write.parquet(f"{folder}/staged")
+
+    def remove() -> None:
+        files, made_here = located(spark, folder)
+        files.delete(made_here, True)
+
+    return spark.read.parquet(f"{folder}/staged"), remove
