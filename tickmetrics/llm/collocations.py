@@ -31,13 +31,13 @@ from pyspark.sql import functions as F
 
 from tickmetrics.llm.blocks import blocks
 from tickmetrics.llm.bounds import broadcast_if_small
-from tickmetrics.session import stage
+from tickmetrics.session import stage, stage_for_now
 
 LEAST = 30  # occurrences of a phrase worth scoring
 LONGEST = 4
 COVERED_PERCENT = 80  # a phrase that a longer one accounts for to this share is dropped
 SCALE = 2_000_000  # scores lie between 0 and half of this
-CHUNK_WORDS = 6_000_000  # the fewer chunks, the fewer repeated phrases are exchanged; takes about 250 MB
+CHUNK_WORDS = 3_000_000  # the fewer chunks, the fewer repeated phrases are exchanged, but the more memory each takes
 TILE = 1 << 10  # ids per side of a tile
 DENSE_PAIRS = 1 << 16  # pairs from which a tile is counted by direct addressing
 
@@ -190,16 +190,18 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
     and after each cut of the phrase; ``left`` and ``right`` are the ids of the
     phrase less its last and its first word.
     """
-    counted = stage(count_words(documents), "collocation-words")
+    counted, remove = stage_for_now(count_words(documents), "collocation-words")
     words = counted.where("places IS NULL")
-    sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    sizes = stage(words.groupBy("lang").agg(F.sum("n").alias("n")), "collocation-sizes")
     frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     frequent = ranked(frequent, F.desc("a"), F.col("lang"), F.col("word"))
     none = F.array().cast("array<long>")
     levels = [frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", none.alias("heads"), none.alias("tails"))]
     key = ["lang", "word"]
     for length in range(2, longest + 1):
-        counted = stage(count_neighbours(_with_ids(counted, frequent, key)), f"collocation-{length}")
+        shorter = remove
+        counted, remove = stage_for_now(count_neighbours(_with_ids(counted, frequent, key)), f"collocation-{length}")
+        shorter()
         key = ["left", "right"]
         totals = counted.where("places IS NULL").groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
         frequent = ranked(totals, F.desc("a"), *map(F.col, key))
@@ -209,6 +211,7 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
         phrase = F.concat_ws(" ", "start", "last").alias("phrase")
         named = frequent.join(left, "left").join(right, "right")
         levels.append(stage(named.select("id", "lang", phrase, "last", "a", "heads", "tails", *key), "collocation-phrases"))
+    remove()
     return sizes, levels
 
 
