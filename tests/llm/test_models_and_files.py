@@ -85,6 +85,18 @@ def test_token_table_of_odd_rows(spark, odd_documents, no_documents, scratch_dir
     assert tokens.read_tokens(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_ids_by_word_equal_those_of_whole_texts():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
+    texts = [  # made up to hold what normalising and splitting treat specially
+        "Don't we'LL e.g., x.'s ... (A.B.C) 12ab a1! x-ray _a_ a_",
+        "ÉTÉ é. É! ÷ Ãa naïve Größe ß ẞ ÿ Œuf µm ª º ÞÐ",
+        "a\u0301. a.\u0338 =\u0338 \x85a\xa0b \x1c c \u2003d İstanbul ΣΑΣ",
+        "a <|ENDOFTEXT|> b x<|endoftext|>! Y.Z",
+        "", None, " \n", "漢字かな 한국어 🙂.",
+    ]
+    assert tokens.encode(texts, vocabulary, by_word=True) == tokens.encode(texts, vocabulary, by_word=False)
+
+
 def test_fingerprints_beside_the_next_document(documents, texts, odd_documents, no_documents):
     found = {r.doc_id: r for r in fingerprints.compare_with_next(documents).collect()}
     order = sorted(texts, reverse=True)

@@ -48,54 +48,59 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
-class _Words:
+class _Words(dict):
     """Ids of single words of one tokenizer, learned as texts need them.
 
-    Most new words are letters, with or without marks behind them.  The
-    tokenizer's model takes those directly, without the normalising and
-    splitting that such words pass unchanged but for their case; a trial at
-    the start tells whether this tokenizer is of that kind.
+    Where the tokenizer lowers case and parts letters from the marks behind
+    them, texts are lowered and parted first, which leaves far fewer different
+    words; those of letters alone then go straight to the tokenizer's model.  A
+    trial at the start tells whether this tokenizer is of that kind.
     """
 
-    SIMPLE = re.compile(rb"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
-    TRIAL = "Plain wordings,** of LETTERS; (and marks)! x"
+    LETTERS = re.compile("[a-zß-öø-ÿA-ZÀ-ÖØ-Þ]+")
+    MARKS = re.compile(rb"(?<=[a-z])[!-&(-/:-@\[-`{-~]")
+    TRIAL = "Plain wordings,** of LETTERS; (and marks)! x-ray ÉTÉ, où naïve Größen; ÿ"
 
     def __init__(self, path: str):
         self.tokenizer, self.model = _tokenizer(path), _tokenizer(path).model
-        self.ids, self.size, self.simple = {}, 0, True
-        trial = self.encode([self.TRIAL])
-        self.simple = trial == [np.array(self.tokenizer.encode(self.TRIAL, add_special_tokens=False).ids, "<i4").tobytes()]
-        self.ids, self.size = {}, 0
-
-    def _letters(self, word: bytes) -> bytes:
-        ids = [t.id for t in self.model.tokenize(word.lower().decode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _other(self, words: list[bytes], batch: int = 2_000) -> None:
-        for i in range(0, len(words), batch):
-            part = words[i : i + batch]
-            found = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
-            cuts = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)) * 4
-            raw = np.array(found.ids, "<i4").tobytes()
-            self.ids.update((w, raw[a:b]) for w, a, b in zip(part, cuts.tolist(), cuts[1:].tolist()))
-
-    def _learn(self, words: set[bytes]) -> None:
-        simple = [m.groups() for w in words if (m := self.SIMPLE.fullmatch(w))] if self.simple else []
-        known = {a + b for a, b in simple}
-        marks = {b for _, b in simple if b}
-        self._other(sorted((words | marks) - known - self.ids.keys()))
-        for letters, after in simple:
-            self.ids[letters + after] = self._letters(letters) + (self.ids[after] if after else b"")
-        self.size += sum(len(w) + len(self.ids[w]) + ENTRY_BYTES for w in words | marks)
+        self.size, self.simple = 0, False
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = [token.content.encode().lower() for token in added]  # not to be parted, nor made by lowering
+        whole = self._whole(self.TRIAL)
+        split = getattr(self.tokenizer.pre_tokenizer, "pre_tokenize_str", lambda text: [])
+        letters = filter(self.LETTERS.fullmatch, map(chr, range(256)))
+        self.written = {ord(c): "".join(piece for piece, _ in split(c)) for c in letters}  # as the model reads them
+        self.simple = True
+        self.simple = self.encode([self.TRIAL]) == [whole]
+        self.clear()
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.simple and self.LETTERS.fullmatch(text):
+            found = [t.id for t in self.model.tokenize(text.lower().translate(self.written))]
+            ids = struct.pack(f"<{len(found)}I", *found)
+        else:
+            ids = self._whole(text)
+        self[word] = ids
+        self.size += len(word) + len(ids) + ENTRY_BYTES
+        return ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if self.size > CACHE_BYTES:
-            self.ids, self.size = {}, 0
-        split = [(t or "").encode().split() for t in texts]
-        new = set().union(*split) - self.ids.keys()
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        out = []
+        for text in texts:
+            if self.size > CACHE_BYTES:
+                self.clear()
+                self.size = 0
+            data = (text or "").encode()
+            if self.simple:
+                lower = data.lower()
+                if not any(token in lower for token in self.added):
+                    data = self.MARKS.sub(rb" \g<0>", lower)
+            out.append(b"".join(map(self.__getitem__, data.split())))
+        return out
 
 
 _words = lru_cache(maxsize=1)(_Words)
