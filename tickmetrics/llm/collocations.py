@@ -63,10 +63,11 @@ def _unpack(data: bytes) -> np.ndarray:
 def _rows_of(schema: pa.Schema, chunk: int, places: np.ndarray, counted: dict) -> Iterator[pa.RecordBatch]:
     """A chunk's sequence as one row, then a row for each of its different phrases."""
     yield pa.RecordBatch.from_pylist([{"chunk": chunk, "places": _pack(places)}], schema)
-    n = len(counted["n"])
-    table = {"chunk": np.full(n, chunk), "places": pa.nulls(n, pa.binary()), "place": np.arange(n)} | counted
-    whole = pa.RecordBatch.from_pydict(table, schema)
-    yield from (whole.slice(i, 50_000) for i in range(0, n, 50_000))
+    for at in range(0, len(counted["n"]), 50_000):
+        part = {name: column[at : at + 50_000] for name, column in counted.items()}
+        n = len(part["n"])
+        keys = {"chunk": np.full(n, chunk), "places": pa.nulls(n, pa.binary()), "place": np.arange(at, at + n)}
+        yield pa.RecordBatch.from_pydict(keys | part, schema)
 
 
 def _schema(ddl: str) -> pa.Schema:
@@ -131,6 +132,20 @@ def count_pairs(code: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     return pairs[order], n[order]
 
 
+def _neighbours(places: np.ndarray, at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, dict]:
+    """A chunk's sequence as places of its pairs of neighbours, and those pairs with counts."""
+    order = np.argsort(ids)
+    rank = np.full(int(max(places.max(initial=-1), at.max(initial=-1))) + 2, -1, np.int32)
+    rank[at[order]] = np.arange(len(at))  # small numbers in the order of the ids; the last place stays -1
+    seen = rank[places]
+    both = (seen[:-1] >= 0) & (seen[1:] >= 0)
+    code = seen[:-1][both].astype(np.int64) * len(at) + seen[1:][both]
+    pairs, n = count_pairs(code, len(at))
+    out = np.full(len(places), -1, np.int32)
+    out[:-1][both] = np.searchsorted(pairs, code)
+    return out, {"left": ids[order][pairs // len(at)], "right": ids[order][pairs % len(at)], "n": n}
+
+
 def count_neighbours(chunks: DataFrame) -> DataFrame:
     """From ``chunk, places, ids`` (the places' ids, where they have one) to the
     pairs of neighbours: their own places and counts, in the form of :func:`count_words`."""
@@ -139,20 +154,10 @@ def count_neighbours(chunks: DataFrame) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                places = _unpack(batch["places"][i].as_py())
                 given = batch["ids"][i].values
                 at, ids = (given.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-                order = np.argsort(ids)
-                rank = np.full(int(max(places.max(initial=-1), at.max(initial=-1))) + 2, -1, np.int32)
-                rank[at[order]] = np.arange(len(at))  # small numbers in the order of the ids; the last place stays -1
-                seen = rank[places]
-                both = (seen[:-1] >= 0) & (seen[1:] >= 0)
-                code = seen[:-1][both].astype(np.int64) * len(at) + seen[1:][both]
-                pairs, n = count_pairs(code, len(at))
-                out = np.full(len(places), -1, np.int32)
-                out[:-1][both] = np.searchsorted(pairs, code)
-                columns = {"left": ids[order][pairs // len(at)], "right": ids[order][pairs % len(at)], "n": n}
-                yield from _rows_of(schema, batch["chunk"][i].as_py(), out, columns)
+                pairs = _neighbours(_unpack(batch["places"][i].as_py()), at, ids)
+                yield from _rows_of(schema, batch["chunk"][i].as_py(), *pairs)
 
     return chunks.select("chunk", "places", "ids").mapInArrow(counted, _PAIRS)
 
