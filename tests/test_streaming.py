@@ -9,6 +9,7 @@ from tickmetrics.operators import bars as b
 from tickmetrics.plans import storage, streams
 from tickmetrics.plans import trades as t
 from tickmetrics.session import new_run_dir
+from tickmetrics.sources import sinks
 from tickmetrics.sources.sinks import committed_batches
 
 
@@ -106,3 +107,22 @@ def test_precombine_keeps_first_row_per_key_and_all_unkeyed(spark):
 def test_batch_ids_read_back_as_long(spark, sf0001):
     written = storage.write_metrics(spark, sf0001)
     assert dict(written.dtypes)["batch_id"] == "bigint"
+
+
+def test_a_long_log_is_stored_in_few_files_and_batches_are_replaced_one_by_one(spark):
+    root = new_run_dir(spark, "test-log")
+    # Made-up bars for the test: 3,000 batches of one bar each, one batch without an id.
+    log = spark.range(3_000).selectExpr("'A' AS symbol", "id AS timestamp", "1L AS trade_count", "nullif(id + 8500, 9999) AS batch_id")
+    sinks.write_batches(log, root)
+    assert len(spark.read.parquet(root).inputFiles()) <= 30
+    some = log.where("batch_id % 7 = 0 OR batch_id IS NULL").withColumn("trade_count", F.lit(2).cast("long"))
+    for _attempt in range(2):
+        sinks.write_batches(some.unionAll(some), root)
+        expected = log.join(some.select("timestamp"), "timestamp", "left_anti").select(log.columns).unionByName(some)
+        assert_same_rows(rows_of(sinks.read_batches(spark, root)), rows_of(expected))
+
+
+def test_a_log_leaves_its_commits(spark, odd):
+    root = new_run_dir(spark, "test-log-commits")
+    written = storage.write_metrics(spark, odd, root)
+    assert_same_rows(rows_of(committed_batches(spark, root)), rows_of(written.groupBy("batch_id").agg(F.count("*").alias("rows"))))
