@@ -126,3 +126,34 @@ def test_a_log_leaves_its_commits(spark, odd):
     root = new_run_dir(spark, "test-log-commits")
     written = storage.write_metrics(spark, odd, root)
     assert_same_rows(rows_of(committed_batches(spark, root)), rows_of(written.groupBy("batch_id").agg(F.count("*").alias("rows"))))
+
+
+def test_repeats_are_sought_in_few_rows_at_a_time():
+    import pyarrow as pa
+
+    from tickmetrics.operators import dedup
+
+    read = 0
+
+    def batches():  # made-up trades without a repeat
+        nonlocal read
+        for start in range(0, 4 * dedup.ROWS_AT_ONCE, 8_192):
+            read += 8_192
+            ids = list(range(start, start + 8_192))
+            yield pa.RecordBatch.from_pydict({"symbol": ["A"] * 8_192, "trade_id": ids, "timestamp": ids, "offset": ids})
+
+    found = dedup._firsts_of_stretches(batches())
+    first = next(found).num_rows
+    assert read == dedup.ROWS_AT_ONCE
+    assert first + sum(b.num_rows for b in found) == read
+
+
+def test_first_in_batch_equals_first_arrivals(spark):
+    from tickmetrics.operators import dedup
+
+    # Made-up trades for the test: repeats in several partitions, some without a trade id.
+    trades = spark.range(0, 20_000, 1, 7).selectExpr(
+        "if(id % 3 = 0, 'A', null) AS symbol", "nullif(id % 5000, 7) AS trade_id",
+        "timestamp_millis(1000 - id div 100) AS timestamp", "id AS offset", "'t' AS topic", "0 AS partition", "id * 0.5D AS price",
+    )
+    assert_same_rows(rows_of(dedup.first_in_batch(trades)), rows_of(dedup.first_arrivals(trades)))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tickmetrics.model import WATERMARK_DELAY_MS
 
 KEY = ("symbol", "trade_id")
+ROWS_AT_ONCE = 1 << 16  # searched for repeats before the shuffle
+KEY_GROUPS = 1 << 10  # a micro-batch of a hundred million trades has a hundred thousand in each
 TRADE_FIELDS = ("trade_time", "price", "quantity", "is_buyer_maker", "maker")
 
 
@@ -35,40 +37,58 @@ def first_arrivals(trades: DataFrame, arrival: tuple[str, ...] = ("timestamp", "
     return unfolded.select(*[c if c in KEY else F.col(f"_f.{c}").alias(c) for c in trades.columns])
 
 
-def _first_per_key(batches):
-    """The earliest row of each ``(symbol, trade_id)`` of a partition, by broker
-    timestamp, then offset; rows without a trade id all pass.
-
-    Holds one row per key of the partition's part of a micro-batch.
-    """
+def _firsts(table):
+    """The earliest row of each ``(symbol, trade_id)`` of an Arrow table, by broker
+    timestamp, then offset; rows without a trade id all stay."""
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
-    firsts = None
+    table = table.sort_by([("timestamp", "ascending"), ("offset", "ascending")])
+    index = np.arange(table.num_rows, dtype=np.int64)
+    alone = pc.if_else(pc.is_null(table["trade_id"]), pa.array(index), None)
+    keys = table.select(KEY).append_column("_alone", alone).append_column("_i", pa.array(index))
+    return table.take(keys.group_by([*KEY, "_alone"]).aggregate([("_i", "min")])["_i_min"])
+
+
+def _firsts_of_stretches(batches):
+    """The earliest row of each key within every ``ROWS_AT_ONCE`` rows."""
+    import pyarrow as pa
+
+    held, n = [], 0
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        keyed = pc.is_valid(table["trade_id"])
-        yield from table.filter(pc.invert(keyed)).to_batches()
-        table = table.filter(keyed)
-        table = table if firsts is None else pa.concat_tables([firsts, table])
-        table = table.sort_by([("timestamp", "ascending"), ("offset", "ascending")])
-        index = pa.array(np.arange(table.num_rows, dtype=np.int64))
-        kept = table.append_column("_i", index).group_by(["symbol", "trade_id"]).aggregate([("_i", "min")])
-        firsts = table.take(kept["_i_min"])
-    if firsts is not None:
-        yield from firsts.combine_chunks().to_batches()
+        held.append(batch)
+        n += batch.num_rows
+        if n >= ROWS_AT_ONCE:
+            yield from _firsts(pa.Table.from_batches(held)).to_batches()
+            held, n = [], 0
+    if held:
+        yield from _firsts(pa.Table.from_batches(held)).to_batches()
 
 
 def precombine(trades: DataFrame) -> DataFrame:
-    """Drops all but the first arrival of a key within each partition.
+    """Drops repeats that lie close to each other within a partition.
 
-    Applied before a shuffle by key, it bounds what reaches a task to one row
-    per key and input partition, as partial aggregation does in a batch; after
-    it, one row per key is left.  Spark has no stateless operator for this on
-    a stream, so it is one Arrow-batched step (executors need pyarrow).
+    Applied before a shuffle by key, it keeps a trade that is repeated very often
+    from filling one task, as partial aggregation does in a batch.  A task holds
+    ``ROWS_AT_ONCE`` rows, however many it reads.
     """
-    return trades.mapInArrow(_first_per_key, trades.schema)
+    return trades.mapInArrow(_firsts_of_stretches, trades.schema)
+
+
+def first_in_batch(trades: DataFrame) -> DataFrame:
+    """The first arrival of each key within a micro-batch; rows without a trade id all stay.
+
+    Spark has no stateless operator for this on a stream, so it is an Arrow
+    function (executors need pyarrow).  Keys are dealt to ``KEY_GROUPS`` groups,
+    which Spark sorts apart, on disk if need be; Python holds one at a time.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(trades.schema)  # names UTC where the session may name its own time zone
+    own_row = F.when(F.col("trade_id").isNull(), F.col("offset"))
+    group = F.pmod(F.xxhash64(*KEY, own_row), F.lit(KEY_GROUPS))
+    return precombine(trades).groupBy(group).applyInArrow(lambda rows: _firsts(rows).cast(schema), trades.schema)
 
 
 def dedup_stream(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
@@ -81,9 +101,7 @@ def dedup_stream(trades: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataF
     so state stays bounded.  Rows without a trade id get a per-row key so that
     none of them is dropped.
     """
-    own_row = F.when(F.col("trade_id").isNull(), F.col("offset"))
-    firsts = precombine(precombine(trades).repartition("symbol", "trade_id", own_row))
-    keyed = firsts.withColumn("_row_key", F.when(F.col("trade_id").isNull(), F.expr("uuid()")))
+    keyed = first_in_batch(trades).withColumn("_row_key", F.when(F.col("trade_id").isNull(), F.expr("uuid()")))
     return (
         keyed.withWatermark("trade_time", f"{int(delay_ms)} milliseconds")
         .dropDuplicatesWithinWatermark([*KEY, "_row_key"])
