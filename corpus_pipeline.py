@@ -31,7 +31,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents drawn so that sources, languages and topics near their target shares."""
+    """Documents drawn so that sources, languages and topics meet their target shares."""
     return queries.drawn_documents(docs)
 
 

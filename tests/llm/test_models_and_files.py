@@ -184,6 +184,16 @@ def test_a_stray_source_does_not_thin_the_mix(spark):
     assert kept([*rows, ("stray", "x", 50)]) == pytest.approx(kept(rows), rel=0.02)
 
 
+def test_drawn_documents_meet_the_target_shares(spark):
+    # Made-up documents of three words: one source has 70 %, thirty others have 1 % each.
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", "'one two three' AS text", "'en' AS lang", "if(id % 100 < 70, 'large', concat('s', id % 100)) AS source"
+    )
+    target = 0.7**queries.MIX_POWER / (0.7**queries.MIX_POWER + 30 * 0.01**queries.MIX_POWER)
+    drawn = queries.drawn_documents(docs)
+    assert drawn.where("source = 'large'").count() / drawn.count() == pytest.approx(target, abs=0.01)
+
+
 def test_mix_keeps_columns_and_odd_rows(odd_documents, no_documents):
     drawn = queries.drawn_documents(odd_documents)
     assert drawn.columns == odd_documents.columns and 0 < drawn.count() <= odd_documents.count()

@@ -124,21 +124,16 @@ def fit_tempered(cells: DataFrame, columns: Iterable[str], power: float) -> Data
 
 
 def with_probability(
-    documents: DataFrame, by: dict[str, Column], fitted: DataFrame, name: str = "probability", exact: bool = True
+    documents: DataFrame, by: dict[str, Column], fitted: DataFrame, name: str = "probability"
 ) -> DataFrame:
-    """``documents`` with the probability to keep each row.
-
-    ``exact`` meets the targets in expectation, at the cost of rows of nearly
-    all cells.  Otherwise only cells above their fitted weight are thinned,
-    down to it, and all others stay whole: far fewer rows go, and the shares
-    move towards the targets.
+    """``documents`` with the probability to keep each row, which meets the targets in expectation.
 
     Rows without tokens take no part in the weights and have probability 1
     where their combination has none.
     """
     ratio = F.col("fitted") / F.col("natural")
-    top = fitted.agg(F.max(ratio)).first()[0] if exact else 1.0
-    cells = fitted.select(*[F.col(k).alias(f"_cell_{k}") for k in by], F.least(ratio / F.lit(top), F.lit(1.0)).alias("_kept_share_"))
+    top = fitted.agg(F.max(ratio)).first()[0]
+    cells = fitted.select(*[F.col(k).alias(f"_cell_{k}") for k in by], (ratio / F.lit(top)).alias("_kept_share_"))
     same = F.lit(True)
     for k in by:
         same = same & F.col(f"_of_{k}").eqNullSafe(F.col(f"_cell_{k}"))

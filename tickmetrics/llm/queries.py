@@ -107,19 +107,19 @@ def topic(text: Column | str) -> Column:
     )
 
 
-def mixed_documents(documents: DataFrame, power: float = MIX_POWER, exact: bool = True) -> DataFrame:
+def mixed_documents(documents: DataFrame, power: float = MIX_POWER) -> DataFrame:
     """``documents`` with ``_probability_`` and ``_drawn_`` after raking words by
     source, language and topic to their tempered shares."""
     by = {"source": documents["source"], "lang": documents["lang"], "topic": topic(documents["text"])}
     cells = mixing.cells_of(documents, by, mixing.n_tokens("text"))
     fitted = mixing.fit_tempered(cells, by, power)
-    rows = mixing.with_probability(documents, by, fitted, "_probability_", exact)
+    rows = mixing.with_probability(documents, by, fitted, "_probability_")
     return rows.withColumn("_drawn_", mixing.drawn("_probability_", "doc_id", "text"))
 
 
 def drawn_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with only the over-represented combinations thinned."""
-    return mixed_documents(documents, exact=False).where("_drawn_").select(*documents.columns)
+    """Those of ``documents`` that make up the mix."""
+    return mixed_documents(documents).where("_drawn_").select(*documents.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
