@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -185,3 +186,11 @@ def test_unusual_wording_of_usual_pairs_scores_lower(spark):
     found = backoff.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     scores = {r.doc_id: r.score for r in found}
     assert scores[8] < min(scores[i] for i in range(8))
+
+
+def test_steps_between_hashes_are_packed_tightly():
+    hashes = np.sort(np.random.default_rng(3).integers(0, 1 << 54, 4_700).astype(np.uint64))
+    steps = np.diff(hashes, prepend=np.uint64(0))
+    packed = backoff._pack(steps)
+    assert (backoff._unpack(packed) == steps).all()
+    assert len(packed) < 5.5 * len(steps)

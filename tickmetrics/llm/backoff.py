@@ -34,7 +34,7 @@ from tickmetrics.session import stage
 
 LONGEST = 3
 BACKOFF = 0.4
-CHUNK_WORDS = 500_000
+CHUNK_WORDS = 1_500_000  # the fewer chunks, the fewer repeated wordings are sent, but the more memory each takes
 RANGE_HASHES = 1 << 21  # at most about so many hashes of all chunks meet in one range
 LEAST_RANGE_BITS = 9
 
@@ -44,14 +44,21 @@ _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compresses whole numbers, all their lowest bytes first."""
+    """Compresses whole numbers, all their lowest bytes first.
+
+    The five lower bytes are compressed apart from the rest: of the steps between
+    hashes they are random, and would hide how alike the upper bytes are.
+    """
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    lower, upper = (pa.compress(part.tobytes(), "zstd", asbytes=True) for part in (planes[:5], planes[5:]))
+    return len(values).to_bytes(8, "little") + len(lower).to_bytes(8, "little") + lower + upper
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    n = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd", asbytes=True), np.uint8)
+    n, middle = (int.from_bytes(data[at : at + 8], "little") for at in (0, 8))
+    lower = pa.decompress(data[16 : 16 + middle], 5 * n, "zstd", asbytes=True)
+    upper = pa.decompress(data[16 + middle :], 3 * n, "zstd", asbytes=True)
+    planes = np.frombuffer(lower + upper, np.uint8)
     return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel()
 
 
@@ -70,25 +77,26 @@ def chunks_of(documents: DataFrame) -> DataFrame:
         + [("vocabulary", pa.binary()), ("words", pa.binary())]
     )
 
-    def chunk(ids: list, sizes: list[int], hashes: list[int]) -> pa.RecordBatch:
-        words, at, counts = np.unique(np.array(hashes, np.uint64), return_inverse=True, return_counts=True)
+    def chunk(ids: list, sizes: list[int], hashes: list[np.ndarray]) -> pa.RecordBatch:
+        words, at, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
         order = np.argsort(-counts, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        row = {"ids": ids, "sizes": _pack(np.array(sizes)), "n": len(hashes)}
+        row = {"ids": ids, "sizes": _pack(np.array(sizes)), "n": len(at)}
         return pa.RecordBatch.from_pylist([row | {"vocabulary": _pack(words[order]), "words": _pack(place[at])}], schema)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sizes, hashes = [], [], []
+        ids, sizes, hashes, n = [], [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 words = (text or "").encode().lower().translate(None, _PUNCTUATION).split()
                 ids.append(doc_id)
                 sizes.append(len(words))
-                hashes.extend(map(xxhash.xxh64_intdigest, words))
-                if len(hashes) + len(ids) >= CHUNK_WORDS:
+                hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+                n += len(words)
+                if n + len(ids) >= CHUNK_WORDS:
                     yield chunk(ids, sizes, hashes)
-                    ids, sizes, hashes = [], [], []
+                    ids, sizes, hashes, n = [], [], [], 0
         if ids:
             yield chunk(ids, sizes, hashes)
 
