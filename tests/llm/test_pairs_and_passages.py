@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from glob import glob
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ import xxhash
 
 from tickmetrics.llm import backoff, decontaminate, recompress, simhash
 from tickmetrics.llm.components import connected_components
+from tickmetrics.session import FREE_SHUFFLES, stage, stage_for_now
 
 
 def ascii_lower(text):
@@ -188,6 +191,25 @@ def test_unusual_wording_of_usual_pairs_scores_lower(spark):
     assert scores[8] < min(scores[i] for i in range(8))
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in glob(f"{folder}/*/shuffle_*.data")}
+
+
+def test_a_length_frees_its_shuffle_files_before_the_next(spark, documents):
+    chunks = stage(backoff.chunks_of(documents), "test-chunks")
+    before, setting = shuffle_files(spark), spark.conf.get(FREE_SHUFFLES)
+    for length in (1, 2):
+        totals, remove = stage_for_now(backoff.count_wordings(chunks, length, 9), "test-totals")
+        assert totals.count() > 100
+        remove()
+    end = time.monotonic() + 10
+    while (left := shuffle_files(spark) - before) and time.monotonic() < end:
+        time.sleep(0.1)
+    assert len(left) <= 2  # those of counting the rows here
+    assert spark.conf.get(FREE_SHUFFLES) == setting
+
+
 def test_steps_between_hashes_are_packed_tightly():
     hashes = np.sort(np.random.default_rng(3).integers(0, 1 << 54, 4_700).astype(np.uint64))
     steps = np.diff(hashes, prepend=np.uint64(0))

@@ -11,7 +11,9 @@ words, each by a 64-bit hash.  Texts are kept in chunks.  A chunk sends its
 different hashes with their counts to the ranges of hashes they fall in, where
 all chunks' counts are summed, and gets back the sums in the order of its own
 hashes.  A common wording is thus sent once per chunk, not once per text, and
-no task or machine holds more than a range of the counts.
+no task or machine holds more than a range of the counts.  Wordings of each
+length are summed in a step of their own, so that the hashes of only one length
+take up disk at a time.
 
 Words are compared in lower case (A-Z) without ASCII punctuation.  Texts
 without words, and nulls, have no score.
@@ -30,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tickmetrics.session import stage
+from tickmetrics.session import stage, stage_for_now
 
 LONGEST = 3
 BACKOFF = 0.4
@@ -106,27 +108,30 @@ def chunks_of(documents: DataFrame) -> DataFrame:
     return found.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def _wordings(row: dict, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of a chunk: its texts' sizes, each word's place in its text, and by length
+def _wordings(row: dict, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Of a chunk, by length: its texts' sizes, each word's place in its text, and
     the hashes of the wordings that end at each word."""
     sizes = _unpack(row["sizes"]).astype(np.int64)
     words = _unpack(row["vocabulary"])[_unpack(row["words"]).astype(np.int64)]
     place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    out = [words]
+    hashes = words
+    yield sizes, place, hashes
     for n in range(2, longest + 1):
-        before = np.roll(out[-1], 1)
+        before = np.roll(hashes, 1)
         before[place == 0] = _START + np.uint64(n)
-        out.append(before * _STEP + words)
-    return sizes, place, np.stack(out)
+        hashes = before * _STEP + words
+        yield sizes, place, hashes
 
 
-def count_wordings(chunks: DataFrame, longest: int, range_bits: int) -> DataFrame:
-    """``chunk, range, totals``: the corpus counts of each chunk's different
-    wordings, in the order of their hashes."""
+def count_wordings(chunks: DataFrame, length: int, range_bits: int) -> DataFrame:
+    """``chunk, length, range, totals``: the corpus counts of each chunk's different
+    wordings of ``length`` words, in the order of their hashes."""
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            hashes, counts = np.unique(_wordings(row, longest)[2], return_counts=True)
+            for _, _, hashes in _wordings(row, length):
+                pass  # the last ones are those of the full length
+            hashes, counts = np.unique(hashes, return_counts=True)
             ranges, first = np.unique(hashes >> np.uint64(64 - range_bits), return_index=True)
             bounds = [*first.tolist(), len(hashes)]
             steps = np.diff(hashes, prepend=np.uint64(0))
@@ -154,7 +159,8 @@ def count_wordings(chunks: DataFrame, longest: int, range_bits: int) -> DataFram
     counts = chunks.select("chunk", "sizes", "vocabulary", "words").mapInArrow(
         sent, "range long, chunk long, steps binary, counts binary"
     )
-    return counts.repartition("range").sortWithinPartitions("range").mapInArrow(summed, "chunk long, range long, totals binary")
+    dealt = counts.repartition("range").sortWithinPartitions("range")
+    return dealt.mapInArrow(summed, "chunk long, range long, totals binary").withColumn("length", F.lit(length))
 
 
 def _elsewhere(wording: np.ndarray, everywhere: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -166,18 +172,20 @@ def _elsewhere(wording: np.ndarray, everywhere: np.ndarray, text: np.ndarray) ->
     return out
 
 
-def _scores(row: dict, totals: np.ndarray, n_words: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes and scores of a chunk's texts."""
-    sizes, place, hashes = _wordings(row, longest)
-    text = np.repeat(np.arange(len(sizes)), sizes)
-    wording = np.unique(hashes, return_inverse=True)[1].reshape(hashes.shape)
-    everywhere = totals[wording]
-    chance = everywhere[0] / n_words
-    for n in range(2, longest + 1):
-        elsewhere = _elsewhere(wording[n - 1], everywhere[n - 1], text)
-        context = np.where(place == 0, n_words, np.roll(everywhere[n - 2], 1))
-        longer = np.where(elsewhere > 0, elsewhere / context, BACKOFF * chance)
-        chance = np.where(place >= n - 2, longer, chance)  # nothing stands before the start
+def _scores(row: dict, totals: dict[int, np.ndarray], n_words: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes and scores of a chunk's texts.  ``totals`` has the wordings' counts by length."""
+    for n, (sizes, place, hashes) in enumerate(_wordings(row, longest), 1):
+        wording = np.unique(hashes, return_inverse=True)[1]
+        everywhere = totals.get(n, np.zeros(0, np.int64))[wording]
+        if n == 1:
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            chance = everywhere / n_words
+        else:
+            elsewhere = _elsewhere(wording, everywhere, text)
+            context = np.where(place == 0, n_words, np.roll(shorter, 1))
+            longer = np.where(elsewhere > 0, elsewhere / context, BACKOFF * chance)
+            chance = np.where(place >= n - 2, longer, chance)  # nothing stands before the start
+        shorter = everywhere
     return sizes, np.bincount(text, np.log10(chance), len(sizes)) / np.maximum(sizes, 1)
 
 
@@ -186,19 +194,21 @@ def score_documents(documents: DataFrame, longest: int = LONGEST) -> DataFrame:
     kind = documents.schema["doc_id"].dataType
     chunks = stage(chunks_of(documents), "backoff-chunks")
     n_words = chunks.agg(F.sum("n")).first()[0] or 0
-    range_bits = max(LEAST_RANGE_BITS, (n_words * longest // RANGE_HASHES).bit_length())
-    totals = count_wordings(chunks, longest, range_bits)
+    range_bits = max(LEAST_RANGE_BITS, (n_words // RANGE_HASHES).bit_length())
+    both = chunks.drop("n").withColumns({"length": F.lit(0), "range": F.lit(-1).cast("long")})
+    for length in range(1, longest + 1):
+        totals, _ = stage_for_now(count_wordings(chunks, length, range_bits), f"backoff-{length}")
+        both = both.unionByName(totals, allowMissingColumns=True)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), itemgetter("chunk")):
             row = next(rows)  # the chunk itself, before its totals
-            counts = [_unpack(r["totals"]).astype(np.int64) for r in rows]
-            sizes, scores = _scores(row, np.concatenate([np.zeros(0, np.int64), *counts]), n_words, longest)
+            totals = {n: np.concatenate([_unpack(r["totals"]) for r in of]).astype(np.int64) for n, of in groupby(rows, itemgetter("length"))}
+            sizes, scores = _scores(row, totals, n_words, longest)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row["ids"], to_arrow_type(kind)), pa.array(sizes), pa.array(scores, mask=sizes == 0)],
                 ["doc_id", "n_words", "score"],
             )
 
-    both = chunks.drop("n").withColumn("range", F.lit(-1).cast("long")).unionByName(totals, allowMissingColumns=True)
-    dealt = both.repartition("chunk").sortWithinPartitions("chunk", "range")
+    dealt = both.repartition("chunk").sortWithinPartitions("chunk", "length", "range")
     return dealt.mapInArrow(scored, f"doc_id {kind.simpleString()}, n_words long, score double")
