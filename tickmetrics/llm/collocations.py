@@ -3,13 +3,14 @@
 Words get ids in order of their frequency.  A chunk of texts is a sequence of
 such ids, and its pairs of neighbours are counted in tiles of the square that
 the ids span: a tile with many pairs by direct addressing (a dense bincount),
-the sparse rest as a sorted list of coordinates.  Spark adds up the chunks'
-counts.  Pairs that are frequent enough are ranked and get ids of their own, and
-the same step over neighbouring pairs counts phrases of three words, then four.
-A phrase can only be frequent if its parts are, so nothing is lost on the way.
+the sparse rest as a sorted list of coordinates.  The same step over pairs that
+follow one another counts windows of four words.  Spark deals the windows by
+their first two words and adds them up for every length of phrase at once: a
+phrase occurs as often as the windows that start with it.
 
-Chunks exchange one row per different phrase, never one per occurrence, and no
-task holds more than a chunk's share of the ids.
+Only words that are too rare for any frequent phrase are left out of windows, so
+nothing is lost.  Chunks send one row per different window and get nothing back;
+the rows grow with the texts, whatever number of phrases is frequent.
 
 A-Z are lower-cased.  Sentence marks and line breaks end a phrase, spaces and
 tabs separate words.  Rows without a language belong to ``und``; null and empty
@@ -21,6 +22,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -47,7 +49,7 @@ _READ = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + _BREAK * 9
 )
 _WORDS = "chunk long, places binary, place long, lang string, word string, n long"
-_PAIRS = "chunk long, places binary, place long, left long, right long, n long"
+_HALF = 32  # bits of a word in a pair; 0 stands for no word
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -132,34 +134,68 @@ def count_pairs(code: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     return pairs[order], n[order]
 
 
-def _neighbours(places: np.ndarray, at: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, dict]:
-    """A chunk's sequence as places of its pairs of neighbours, and those pairs with counts."""
+def _windows(places: np.ndarray, at: np.ndarray, ids: np.ndarray, longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """A chunk's different windows of at least ``longest`` words, as columns of pairs, and their counts.
+
+    A window ends early, with zeros, where a word has no id.
+    """
     order = np.argsort(ids)
-    rank = np.full(int(max(places.max(initial=-1), at.max(initial=-1))) + 2, -1, np.int32)
-    rank[at[order]] = np.arange(len(at))  # small numbers in the order of the ids; the last place stays -1
-    seen = rank[places]
-    both = (seen[:-1] >= 0) & (seen[1:] >= 0)
-    code = seen[:-1][both].astype(np.int64) * len(at) + seen[1:][both]
-    pairs, n = count_pairs(code, len(at))
-    out = np.full(len(places), -1, np.int32)
-    out[:-1][both] = np.searchsorted(pairs, code)
-    return out, {"left": ids[order][pairs // len(at)], "right": ids[order][pairs % len(at)], "n": n}
-
-
-def count_neighbours(chunks: DataFrame) -> DataFrame:
+    rank = np.zeros(int(max(places.max(initial=-1), at.max(initial=-1))) + 2, np.int32)
+    rank[at[order]] = np.arange(1, len(at) + 1)  # small numbers in the order of the ids; the last place stays 0
+    seen = np.concatenate([rank[places], np.zeros(longest + 2, np.int32)])
+    word = np.concatenate([[0], ids[order] + 1])
+    starts = np.flatnonzero(seen)
+    code = seen[starts].astype(np.int64) * len(word) + seen[starts + 1]
+    pairs, n = count_pairs(code, len(word))
+    pair = np.zeros(len(seen), np.int32)
+    pair[starts] = np.searchsorted(pairs, code) + 1
+    named = np.concatenate([[0], word[pairs // len(word)] << _HALF | word[pairs % len(word)]])
+    columns, n = [named], np.concatenate([[0], n])
+    starts = starts[seen[starts + 1] > 0]
+    window, whole = pair[starts], np.ones(len(starts), bool)
+    for step in range(2, longest, 2):
+        code = window.astype(np.int64) * len(named) + np.where(whole, pair[starts + step], 0)
+        windows, n = count_pairs(code, len(named))
+        columns = [*(column[windows // len(named)] for column in columns), named[windows % len(named)]]
+        if step + 2 < longest:
+            window = np.searchsorted(windows, code)
+            whole &= (seen[starts + step] > 0) & (seen[starts + step + 1] > 0)
+    used = columns[0] & ((1 << _HALF) - 1) > 0
+    return [column[used] for column in columns], n[used]
+
+
+def count_windows(chunks: DataFrame, longest: int) -> DataFrame:
     """From ``chunk, places, ids`` (the places' ids, where they have one) to the
-    pairs of neighbours: their own places and counts, in the form of :func:`count_words`."""
-    schema = _schema(_PAIRS)
+    different windows of each chunk: ``pair0, pair1, ..., n``."""
+    names = [f"pair{k}" for k in range((longest + 1) // 2)] + ["n"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 given = batch["ids"][i].values
                 at, ids = (given.field(k).to_numpy(zero_copy_only=False) for k in range(2))
-                pairs = _neighbours(_unpack(batch["places"][i].as_py()), at, ids)
-                yield from _rows_of(schema, batch["chunk"][i].as_py(), *pairs)
+                columns, n = _windows(_unpack(batch["places"][i].as_py()), at, ids, longest)
+                for k in range(0, len(n), 50_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(c[k : k + 50_000]) for c in (*columns, n)], names)
+
+    return chunks.select("places", "ids").mapInArrow(counted, ", ".join(f"{name} long" for name in names))
+
 
-    return chunks.select("chunk", "places", "ids").mapInArrow(counted, _PAIRS)
+def add_up(windows: DataFrame, least: int, longest: int) -> DataFrame:
+    """``id, a``: the phrases of 2 to ``longest`` words that occur ``least`` times.
+
+    ``id`` lists the words' ids.  All lengths are counted from one shuffle; the
+    zeros of windows that end early are part of some ``id``.
+    """
+    dealt, found = windows.withColumnRenamed("n", "a").repartition("pair0"), []
+    for length in range(longest, 1, -1):
+        *whole, last = [F.col(f"pair{k}") for k in range((length + 1) // 2)]
+        if length % 2:
+            last = F.shiftleft(F.shiftright(last, _HALF), _HALF).alias(f"pair{length // 2}")
+        counted = (counted if length == 2 < longest else dealt).groupBy(*whole, last).agg(F.sum("a").alias("a"))
+        words = [half for k in range((length + 1) // 2) for half in (F.shiftright(f"pair{k}", _HALF), F.col(f"pair{k}").bitwiseAND((1 << _HALF) - 1))]
+        found.append(counted.where(F.col("a") >= least).select(F.array(*words[:length]).alias("id"), "a"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def ranked(rows: DataFrame, *order: Column) -> DataFrame:
@@ -179,10 +215,10 @@ def ranked(rows: DataFrame, *order: Column) -> DataFrame:
     return ordered.join(F.broadcast(starts), part == F.col("_part")).select(*rows.columns, at.alias("id"))
 
 
-def _with_ids(counted: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
-    """``chunk, places, ids``: every chunk with the ids of its frequent phrases."""
-    phrases = counted.where("places IS NULL").select("chunk", "place", *key)
-    known = phrases.join(broadcast_if_small(frequent.select(*key, "id")), key)
+def _with_ids(counted: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``chunk, places, ids``: every chunk with the ids of its frequent words."""
+    words = counted.where("places IS NULL").select("chunk", "place", "lang", "word")
+    known = words.join(broadcast_if_small(frequent.select("lang", "word", "id")), ["lang", "word"])
     ids = known.groupBy("chunk").agg(F.collect_list(F.struct("place", "id")).alias("ids"))
     return counted.where("places IS NOT NULL").select("chunk", "places").join(ids, "chunk")
 
@@ -192,31 +228,30 @@ def frequent_phrases(documents: DataFrame, least: int = LEAST, longest: int = LO
     ``id, lang, phrase, last, a, heads, tails`` and, beyond one word, ``left, right``.
 
     ``a`` counts occurrences; ``heads`` and ``tails`` count the parts before
-    and after each cut of the phrase; ``left`` and ``right`` are the ids of the
-    phrase less its last and its first word.
+    and after each cut of the phrase; ``id`` lists its words' ids, ``left`` and
+    ``right`` those less the last and the first word.
     """
     counted, remove = stage_for_now(count_words(documents), "collocation-words")
     words = counted.where("places IS NULL")
     sizes = stage(words.groupBy("lang").agg(F.sum("n").alias("n")), "collocation-sizes")
     frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     frequent = ranked(frequent, F.desc("a"), F.col("lang"), F.col("word"))
+    windows = count_windows(_with_ids(counted, frequent), longest)
+    phrases, remove_counts = stage_for_now(add_up(windows, least, longest), "collocation-counts")
+    remove()
     none = F.array().cast("array<long>")
-    levels = [frequent.select("id", "lang", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", none.alias("heads"), none.alias("tails"))]
-    key = ["lang", "word"]
+    word = F.col("word")
+    levels = [frequent.select(F.array(F.col("id") + 1).alias("id"), "lang", word.alias("phrase"), word.alias("last"), "a", none.alias("heads"), none.alias("tails"))]
     for length in range(2, longest + 1):
-        shorter = remove
-        counted, remove = stage_for_now(count_neighbours(_with_ids(counted, frequent, key)), f"collocation-{length}")
-        shorter()
-        key = ["left", "right"]
-        totals = counted.where("places IS NULL").groupBy(*key).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        frequent = ranked(totals, F.desc("a"), *map(F.col, key))
+        found = phrases.where((F.size("id") == length) & ~F.array_contains("id", F.lit(0).cast("long")))
+        parts = [F.slice("id", k, length - 1).alias(name) for k, name in ((1, "left"), (2, "right"))]
         part = levels[-1]
         left = part.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"), F.concat("heads", F.array("a")).alias("heads"))
         right = part.select(F.col("id").alias("right"), "last", F.concat(F.array("a"), "tails").alias("tails"))
         phrase = F.concat_ws(" ", "start", "last").alias("phrase")
-        named = frequent.join(left, "left").join(right, "right")
-        levels.append(stage(named.select("id", "lang", phrase, "last", "a", "heads", "tails", *key), "collocation-phrases"))
-    remove()
+        named = found.select("id", "a", *parts).join(left, "left").join(right, "right")
+        levels.append(stage(named.select("id", "lang", phrase, "last", "a", "heads", "tails", "left", "right"), "collocation-phrases"))
+    remove_counts()
     return sizes, levels
 
 
